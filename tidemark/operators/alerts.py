@@ -41,15 +41,14 @@ def spike_events(gold: DataFrame, column: str = SPIKE_COLUMN, series_id: int = S
 
     ``zscore`` holds the percent change rounded half away from zero to six places (the
     column keeps its historical name; no z-score is computed) and ``details`` is
-    ``{"pct_change": ...}``.
+    ``{"pct_change": ...}`` holding that same six-place value.
     """
     changes = pct_change(gold.select(*by, "ref_date", column), column, by)
     hits = changes.where(qualifies_spike(F.col(column), F.col("prev"), threshold_pct))
-    pct = F.col("pct_change")
     return hits.select(
         "ref_date", F.lit(series_id).cast("bigint").alias("series_id"),
-        *_spike_fields(F.col(column), pct),
-        F.to_json(F.struct(pct.cast("decimal(38,12)").alias("pct_change"))).alias("details"))
+        *_spike_fields(F.col(column), F.col("pct_change"))).withColumn(
+        "details", F.to_json(F.struct(F.col("zscore").alias("pct_change"))))
 
 
 def change_events(gold: DataFrame, column: str = POLICY_COLUMN, series_id: int = POLICY_SERIES,

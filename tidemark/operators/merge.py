@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.schemas import DEFAULT_SOURCE, GOLD_MEASURES
@@ -96,16 +96,18 @@ def new_events(events: DataFrame, candidates: DataFrame, run_ts: dt.datetime,
                max_event_id: int | None) -> DataFrame:
     """Candidates whose ``(ref_date, series_id, event_type)`` is new, ready to append.
 
-    The first write wins: an existing event keeps its values, id and time. New ids are
-    unique and above ``max_event_id``; they are drawn per partition after sorting each
-    partition by the natural key, so a recomputed task gives the same ids.
+    The first write wins: an existing event keeps its values, id and time. New ids follow
+    ``max_event_id`` consecutively in natural-key order, so a recomputed task or a rerun
+    gives the same ids. Alert candidates come from the wide table, at most a few per
+    date, so numbering them in one ordered window stays small however large the long
+    tables grow.
     """
     fresh = (candidates.dropDuplicates(EVENT_KEY)
-             .join(events.select(*EVENT_KEY), EVENT_KEY, "left_anti")
-             .sortWithinPartitions(*EVENT_KEY))
-    base = (max_event_id or 0) + 1
+             .join(events.select(*EVENT_KEY), EVENT_KEY, "left_anti"))
+    order = Window.orderBy(*EVENT_KEY)
+    base = max_event_id or 0
     return fresh.select(
-        (F.lit(base).cast("bigint") + F.monotonically_increasing_id()).alias("event_id"),
+        (F.lit(base).cast("bigint") + F.row_number().over(order)).alias("event_id"),
         "ref_date", F.col("series_id").cast("bigint").alias("series_id"), "event_type",
         "event_value", "zscore", "details",
         F.lit(run_ts).cast("timestamp").alias("created_at"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,6 +42,10 @@ def shared_dir(spark: SparkSession) -> str:
         if folder:
             spark.sparkContext.setCheckpointDir(folder)
             folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no executors elsewhere, so a local folder is shared.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir to a location every executor can reach")
