@@ -115,8 +115,13 @@ def previous_value(df: DataFrame, value: str, by: Sequence[str] = (),
 
 
 def percent_change(value: Column, prev: Column) -> Column:
-    """``(value / prev - 1) * 100`` in exact decimal arithmetic; NULL when prev is NULL or 0."""
-    return F.when(prev != 0, F.try_divide((value - prev) * 100, prev))
+    """``(value / prev - 1) * 100`` in decimal arithmetic; NULL when prev is NULL or 0.
+
+    The ratio keeps 19 decimal places and the result 15 (``decimal(38,15)``), far below
+    the six places the alerts round to.
+    """
+    hundred = F.lit(100).cast("decimal(3,0)")
+    return F.when(prev != 0, F.try_divide(value - prev, prev) * hundred)
 
 
 def pct_change(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +57,24 @@ def shared_dir(spark: SparkSession) -> str:
 def new_warehouse(spark: SparkSession, label: str = "mart") -> str:
     """A fresh, uniquely named warehouse folder under the shared folder."""
     return f"{shared_dir(spark)}/tidemark-{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tidemark`` importable in the Python workers of this session.
+
+    Jobs that run Python on executors (fetching, per-series helpers) refer to functions of
+    this package. When the package is not installed on the executors, a zip of it is
+    added to the session once, as ``--py-files`` would.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = Path(__file__).resolve().parent
+    target = f"{shared_dir(spark)}/tidemark-pkg-{uuid.uuid4().hex[:8]}"
+    archive = shutil.make_archive(target, "zip", root_dir=package_dir.parent,
+                                  base_dir=package_dir.name)
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
