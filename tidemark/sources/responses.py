@@ -26,6 +26,19 @@ EL_MISSING_VALOR = "missing_valor"
 EL_BAD_DATE = "bad_date"
 
 
+def spread(answers: DataFrame) -> DataFrame:
+    """Spread answers over at least the session's default parallelism before parsing.
+
+    Parsing bodies is the costly step. A scan of few large row groups yields fewer tasks
+    than cores; a round-robin repartition then lets every core parse. Inputs that already
+    arrive in enough partitions, as a large table does, are left as they are.
+    """
+    parallelism = answers.sparkSession.sparkContext.defaultParallelism
+    if answers.rdd.getNumPartitions() < parallelism:
+        return answers.repartition(parallelism)
+    return answers
+
+
 def _doc(body: Column) -> Column:
     return F.try_parse_json(body)
 
@@ -38,7 +51,7 @@ def classify_bodies(responses: DataFrame) -> DataFrame:
     """Add ``body_class``: no_body, bad_json, not_array, empty_array or array."""
     doc = _doc(F.col("body"))
     arr = _array(doc)
-    return responses.withColumn(
+    return spread(responses).withColumn(
         "body_class",
         F.when(F.col("body").isNull(), F.lit(BODY_NULL))
         .when(doc.isNull(), F.lit(BODY_BAD_JSON))
@@ -49,17 +62,21 @@ def classify_bodies(responses: DataFrame) -> DataFrame:
 
 def _elements(responses: DataFrame) -> DataFrame:
     """One row per array element of every array body, with the element's checks."""
-    exploded = responses.select(
+    exploded = spread(responses).select(
         "series_id", "request_seq",
         F.posexplode(_array(_doc(F.col("body")))).alias("pos", "el"))
-    data_v = F.variant_get(F.col("el"), "$.data", "variant")
-    valor_v = F.variant_get(F.col("el"), "$.valor", "variant")
+    # One cast reads both keys: a missing key gives SQL NULL, a JSON null a variant null,
+    # and an element that is not an object gives a NULL struct.
+    fields = exploded.withColumn(
+        "_f", F.try_variant_get(F.col("el"), "$", "struct<data:variant,valor:variant>"))
+    data_v = F.col("_f.data")
+    valor_v = F.col("_f.valor")
     data_text = F.when(F.schema_of_variant(data_v) == "STRING",
                        F.variant_get(data_v, "$", "string"))
-    is_object = F.schema_of_variant(F.col("el")).startswith("OBJECT")
-    return exploded.select(
+    is_object = F.col("_f").isNotNull()
+    return fields.select(
         "series_id", "request_seq", F.col("pos").cast("int").alias("pos"), "el",
-        data_text.alias("data"), valor_v.alias("valor_v"),
+        data_text.alias("data"), data_v.alias("data_v"), valor_v.alias("valor_v"),
         F.when(~is_object, F.lit(EL_NOT_OBJECT))
         .when(data_text.isNull() | (data_text == ""), F.lit(EL_MISSING_DATA))
         .when(valor_v.isNull(), F.lit(EL_MISSING_VALOR))
@@ -78,7 +95,7 @@ def explode_observations(responses: DataFrame, drop_copies: bool = True) -> Data
     out = els.select(
         "series_id", "request_seq", "pos", "data",
         json_value_text(F.col("valor_v")).alias("valor"),
-        F.to_json(F.variant_get(F.col("el"), "$.data", "variant")).alias("_data_json"),
+        F.to_json(F.col("data_v")).alias("_data_json"),
         F.to_json(F.col("valor_v")).alias("_valor_json"))
     if drop_copies:
         out = out.dropDuplicates(["request_seq", "pos"])
