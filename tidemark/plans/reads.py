@@ -126,6 +126,13 @@ def to_silver_rows(spark, tables_dir):
     return typing.to_silver_rows(enriched)
 
 
+def typing_rejects(spark, tables_dir):
+    """Raw rows of known series whose text does not parse, with the reason; they stay pending."""
+    enriched = typing.enrich_with_catalog(_t(spark, tables_dir, "series_raw"),
+                                          _t(spark, tables_dir, "series_catalog"))
+    return typing.typing_rejects(enriched)
+
+
 def series_coverage(spark, tables_dir):
     """First date, last date and row count per series of the raw table."""
     return reports.series_coverage(_t(spark, tables_dir, "series_raw"))
