@@ -55,22 +55,32 @@ def normalize_number_text(text: Column, number_format: str = "pt_br") -> Column:
     raise ValueError(f"number_format must be one of {NUMBER_FORMATS}, got {number_format!r}")
 
 
-def clean_number(text: Column, number_format: str = "pt_br") -> tuple[Column, Column]:
-    """Parse value text into ``decimal(18,6)``.
-
-    Returns ``(value_num, reject_reason)``. Blank text means 0. Rounds half away from
-    zero to six places and rejects magnitudes of 10^12 or more, as well as anything that
-    is not a plain signed decimal with an optional exponent (``NaN``, ``0x10``, ``1d``).
+def number_value(text: Column, number_format: str = "pt_br") -> Column:
+    """Parse value text into ``decimal(18,6)``, or NULL when it is rejected.
+
+    Blank text means 0. Rounds half away from zero to six places and rejects magnitudes
+    of 10^12 or more (they do not fit the type), as well as anything that is not a plain
+    signed decimal with an optional exponent (``NaN``, ``0x10``, ``1d``). Written as one
+    chain in which each step uses the previous one once, so the text is normalized once
+    per row.
     """
     norm = normalize_number_text(text, number_format)
-    wide = F.when(norm == "", F.lit(0).cast("decimal(38,6)")).when(
-        norm.rlike(NUMBER_SHAPE), norm.try_cast("decimal(38,6)"))
-    fits = wide.isNotNull() & (F.abs(wide) < F.lit(MAX_ABS_VALUE))
-    value = F.when(fits, wide.cast(DEC_STR))
-    reason = (F.when(text.isNull(), F.lit("missing_value"))
-              .when((norm != "") & ~norm.rlike(NUMBER_SHAPE), F.lit("not_a_number"))
-              .when(~fits, F.lit("out_of_range")))
-    return value, reason
+    blank_is_zero = F.regexp_replace(norm, "^$", "0")
+    shaped = F.regexp_extract(blank_is_zero, NUMBER_SHAPE, 0)
+    return F.nullif(shaped, F.lit("")).try_cast("decimal(38,6)").try_cast(DEC_STR)
+
+
+def number_reject_reason(text: Column, number_format: str = "pt_br") -> Column:
+    """Why ``number_value`` rejects the text, or NULL when it parses."""
+    norm = normalize_number_text(text, number_format)
+    return (F.when(text.isNull(), F.lit("missing_value"))
+            .when((norm != "") & ~norm.rlike(NUMBER_SHAPE), F.lit("not_a_number"))
+            .when(number_value(text, number_format).isNull(), F.lit("out_of_range")))
+
+
+def clean_number(text: Column, number_format: str = "pt_br") -> tuple[Column, Column]:
+    """``(value_num, reject_reason)`` for value text; exactly one of the two is NULL."""
+    return number_value(text, number_format), number_reject_reason(text, number_format)
 
 
 def json_value_text(value) -> Column:

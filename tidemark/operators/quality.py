@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.cleaning import clean_number
+from tidemark.functions.cleaning import number_value
 from tidemark.operators.timeseries import macro_indicators
 from tidemark.schemas import EVENT_TYPES, GOLD_MEASURES
 
@@ -121,7 +121,7 @@ def layer_reconciliation(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 def unapplied_revisions(bronze: DataFrame, silver: DataFrame,
                         number_format: str = "pt_br") -> DataFrame:
     """Typed keys whose raw text now parses to a different value (NULL counts as different)."""
-    value, _ = clean_number(F.col("value_raw"), number_format)
+    value = number_value(F.col("value_raw"), number_format)
     raw = bronze.select(*KEY, "value_raw", value.alias("raw_value")).where(
         F.col("raw_value").isNotNull())
     daily = silver.select(*KEY, F.col("value_num").alias("daily_value"))

@@ -67,11 +67,9 @@ def silver_stage(store: TableStore, run_id: str, run_ts: dt.datetime,
     if refresh:
         batch = typing.to_silver_rows(typing.enrich_with_catalog(bronze, catalog))
         return {"overwrite": {"series_daily": merge.merge_silver(silver, batch, run_ts)}}
-    candidates = typing.typed_candidates(typing.pending_rows(bronze, catalog, silver))
-    new_rows = merge.insert_new_silver(candidates.where(F.col("reject_reason").isNull()), run_ts)
-    rejects = (candidates.where(F.col("reject_reason").isNotNull())
-               .select("series_id", "ref_date", "value_raw", "reject_reason",
-                       F.lit(run_id).alias("run_id")))
+    pending = typing.pending_rows(bronze, catalog, silver)
+    new_rows = merge.insert_new_silver(typing.to_silver_rows(pending), run_ts)
+    rejects = typing.typing_rejects(pending).withColumn("run_id", F.lit(run_id))
     return {"append": {"series_daily": new_rows, "typing_rejects": rejects}}
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.cleaning import clean_number
+from tidemark.functions.cleaning import number_value
 from tidemark.operators import alerts, merge, timeseries
 from tidemark.schemas import DEC_STR, POLICY_SERIES, SPIKE_SERIES
 from tidemark.session import ship_package
@@ -53,7 +53,7 @@ def typed_arrivals(answers: DataFrame, catalog: DataFrame) -> DataFrame:
     per_run = merge.latest_per_key(obs.join(runs, "request_seq"), ["series_id", "ref_date", "run_ts"],
                                    ["request_seq", "pos"], ["value_raw"])
     known = per_run.join(catalog.select("series_id"), "series_id", "left_semi")
-    value, _ = clean_number(F.col("value_raw"))
+    value = number_value(F.col("value_raw"))
     parsed = known.withColumn("value_num", value).where(F.col("value_num").isNotNull())
     return (parsed.groupBy("series_id", "ref_date")
             .agg(F.min_by(F.struct("run_ts", "value_num"), "run_ts").alias("_first"))

@@ -112,8 +112,7 @@ def typing_batch(store: TableStore, raw_rows: DataFrame, batch_id: int, query_na
     ts = _now()
     pending = typing.pending_rows(raw_rows.dropDuplicates(merge.KEY), store.read("series_catalog"),
                                   store.read("series_daily"))
-    candidates = typing.typed_candidates(pending)
-    new_rows = merge.insert_new_silver(candidates.where(F.col("reject_reason").isNull()), ts)
+    new_rows = merge.insert_new_silver(typing.to_silver_rows(pending), ts)
     store.write_stage(run_id, "typing", append={"series_daily": new_rows})
 
 
