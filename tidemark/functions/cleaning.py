@@ -91,12 +91,14 @@ def json_value_text(value) -> Column:
     gives ``1000``). A missing value (SQL NULL) stays NULL.
     """
     value = F.expr(value) if isinstance(value, str) else value
-    kind = F.schema_of_variant(value)
+    is_double = F.schema_of_variant(value).isin("DOUBLE", "FLOAT")
     as_double = F.try_variant_get(value, "$", "double")
-    integral_double = (kind.isin("DOUBLE", "FLOAT") & (F.abs(as_double) < F.lit(1e21))
-                       & (as_double == F.floor(as_double)))
+    integral = (F.abs(as_double) < F.lit(1e21)) & (as_double == F.floor(as_double))
+    double_text = F.when(integral, as_double.cast("decimal(38,0)").cast("string")).otherwise(
+        F.lower(as_double.cast("string")))
+    # Strings, decimals, integers and booleans print as they should; only doubles
+    # (numbers written with an exponent) need their own form.
     return (F.when(value.isNull(), F.lit(None).cast("string"))
             .when(F.is_variant_null(value), F.lit("null"))
-            .when(integral_double, as_double.cast("decimal(38,0)").cast("string"))
-            .when(kind.isin("DOUBLE", "FLOAT"), F.lower(as_double.cast("string")))
+            .when(is_double, double_text)
             .otherwise(F.try_variant_get(value, "$", "string")))

@@ -53,15 +53,23 @@ class TableStore:
         self.base_dir = base_dir.rstrip("/")
         self.warehouse_dir = warehouse_dir.rstrip("/")
         self.log_dir = f"{self.warehouse_dir}/_commits"
+        self._log: list[dict] | None = None
+        self._base_exists: dict[str, bool] = {}
 
     # -- commit log -------------------------------------------------------------------
-    def commits(self) -> list[dict]:
-        """All commit records, oldest first. The log holds one row per write."""
-        try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_dir).collect()
-        except AnalysisException:
-            return []
-        return sorted((r.asDict() for r in rows), key=lambda r: r["commit_seq"])
+    def commits(self, refresh: bool = False) -> list[dict]:
+        """All commit records, oldest first. The log holds one row per write.
+
+        The log is read once per store and then extended by this store's own commits;
+        ``refresh=True`` reads it again, to see commits made by another process.
+        """
+        if self._log is None or refresh:
+            try:
+                rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_dir).collect()
+            except AnalysisException:
+                rows = []
+            self._log = sorted((r.asDict() for r in rows), key=lambda r: r["commit_seq"])
+        return list(self._log)
 
     def _current(self) -> dict[str, list[str]]:
         current: dict[str, list[str]] = {}
@@ -73,11 +81,13 @@ class TableStore:
         return {r["stage"] for r in self.commits() if r["run_id"] == run_id}
 
     def _commit(self, records: list[tuple[str, list[str]]], run_id: str, stage: str) -> None:
+        self.commits()
         seq = time.time_ns()
         rows = [(name, paths, run_id, stage, seq + i) for i, (name, paths) in enumerate(records)]
         # One append holds every table of a stage, so they become visible together.
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.log_dir))
+        self._log.extend(dict(zip(COMMIT_SCHEMA.fieldNames(), r)) for r in rows)
 
     # -- reads --------------------------------------------------------------------------
     def paths(self, name: str) -> list[str]:
@@ -96,11 +106,13 @@ class TableStore:
     def exists(self, name: str) -> bool:
         if name in self._current():
             return True
-        try:
-            self.spark.read.parquet(table_path(self.base_dir, name)).schema
-            return True
-        except AnalysisException:
-            return False
+        if name not in self._base_exists:
+            try:
+                self.spark.read.parquet(table_path(self.base_dir, name)).schema
+                self._base_exists[name] = True
+            except AnalysisException:
+                self._base_exists[name] = False
+        return self._base_exists[name]
 
     # -- writes -------------------------------------------------------------------------
     def _new_folder(self, name: str, run_id: str, stage: str) -> str:
