@@ -31,8 +31,11 @@ def spread(answers: DataFrame) -> DataFrame:
 
     Parsing bodies is the costly step. A scan of few large row groups yields fewer tasks
     than cores; a round-robin repartition then lets every core parse. Inputs that already
-    arrive in enough partitions, as a large table does, are left as they are.
+    arrive in enough partitions, as a large table does, are left as they are, and so are
+    streams, whose micro-batches Spark sizes itself.
     """
+    if answers.isStreaming:
+        return answers
     parallelism = answers.sparkSession.sparkContext.defaultParallelism
     if answers.rdd.getNumPartitions() < parallelism:
         return answers.repartition(parallelism)
