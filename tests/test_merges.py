@@ -131,3 +131,24 @@ def test_unfinished_write_is_invisible(spark):
     bronze(spark, [(5, "2024-01-05", "9", "")]).write.parquet(f"{wh}/series_raw/stopped")
     assert [r.series_id for r in store.read("series_raw").collect()] == [1]
     assert store.finished_stages("any-run") == set()
+
+
+def test_second_merge_rewrites_only_touched_years(spark):
+    from tidemark.sources.tables import year_of_path
+    folder = mart(spark, [(1, 1, TS, body(("02/01/2024", "4,89")))],
+                  raw_rows=[(1, "2023-06-01", "4,00", "MANUAL"), (1, "2024-01-02", "4,70", "MANUAL")])
+    wh = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    jobs.ingest_bronze(spark, folder, run_ts=utc(2024, 3, 1), warehouse=wh)
+    store = TableStore(spark, folder, wh)
+    first = store.paths("series_raw")
+    assert sorted(year_of_path(p) for p in first) == [2023, 2024]
+    store.write_stage("load", "answers", overwrite={
+        "api_responses": answers(spark, [(2, 1, TS, body(("01/06/2023", "4,10")))])})
+    out = jobs.ingest_bronze(spark, folder, run_ts=utc(2024, 3, 2), warehouse=wh)
+    got = {str(r.ref_date): (r.value_raw, r.source) for r in out.collect()}
+    assert got == {"2023-06-01": ("4,10", "MANUAL"), "2024-01-02": ("4,89", "MANUAL")}
+    second = TableStore(spark, folder, wh).paths("series_raw")
+    kept = [p for p in second if year_of_path(p) == 2024]
+    assert kept == [p for p in first if year_of_path(p) == 2024]
+    assert [p for p in second if year_of_path(p) == 2023] != [p for p in first if year_of_path(p) == 2023]
+    assert out.columns == ["series_id", "ref_date", "value_raw", "payload_json", "source", "ingested_at"]

@@ -40,8 +40,17 @@ def merge_bronze(bronze: DataFrame, batch_rows: DataFrame, run_ts: dt.datetime)
     one and repeated landings change nothing. A matched key takes the new text, payload
     and ``ingested_at`` but keeps its source; a new key gets the default source.
     """
-    winners = latest_per_key(batch_rows, KEY, ["request_seq", "pos"],
-                             ["value_raw", "payload_json"])
+    return merge_bronze_winners(bronze, bronze_winners(batch_rows), run_ts)
+
+
+def bronze_winners(batch_rows: DataFrame) -> DataFrame:
+    """One row per key of a batch: the observation with the greatest ``(request_seq, pos)``."""
+    return latest_per_key(batch_rows, KEY, ["request_seq", "pos"],
+                          ["value_raw", "payload_json", "request_seq", "pos"])
+
+
+def merge_bronze_winners(bronze: DataFrame, winners: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """``merge_bronze`` for a batch that already holds one row per key."""
     ts = F.lit(run_ts).cast("timestamp")
     b = winners.withColumn("_in_batch", F.lit(True)).alias("b")
     o = bronze.withColumn("_in_old", F.lit(True)).alias("o")

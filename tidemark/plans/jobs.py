@@ -44,14 +44,37 @@ def _answers(store: TableStore, catalog_filter: bool, window_start: dt.date | No
     return answers
 
 
+def merge_raw_batch(store: TableStore, run_id: str, label: str, winners: DataFrame,
+                    run_ts: dt.datetime) -> dict[str, tuple[DataFrame, list[int]] | DataFrame]:
+    """Merge one-row-per-key raw winners into the raw table, rewriting only touched years.
+
+    The winners are staged first, so the batch is computed once; the years they touch
+    (at most a few dozen values) decide which year folders are rewritten.
+    """
+    staged = store.stage(winners, run_id, label)
+    if not store.fully_year_partitioned("series_raw"):
+        return {"series_raw": merge.merge_bronze_winners(store.read("series_raw"), staged, run_ts)}
+    years = [r[0] for r in staged.select(F.year("ref_date")).distinct().collect()]
+    merged = merge.merge_bronze_winners(store.read("series_raw", years), staged, run_ts)
+    return {"series_raw": (merged, years)}
+
+
+def raw_write_plan(merged: dict) -> dict[str, dict]:
+    value = merged["series_raw"]
+    if isinstance(value, tuple):
+        return {"replace_years": {"series_raw": value}}
+    return {"overwrite": {"series_raw": value}}
+
+
 def bronze_stage(store: TableStore, run_id: str, run_ts: dt.datetime, catalog_filter: bool = True,
                  window_start: dt.date | None = None) -> dict[str, dict[str, DataFrame]]:
     """Merge parsed answers into the raw table and quarantine what could not be parsed."""
     answers = _answers(store, catalog_filter, window_start)
     rows = resp.to_bronze_rows(resp.explode_observations(answers, drop_copies=False))
-    merged = merge.merge_bronze(store.read("series_raw"), rows, run_ts)
+    out = raw_write_plan(merge_raw_batch(store, run_id, "bronze-batch", merge.bronze_winners(rows), run_ts))
     rejects = resp.payload_rejects(answers).withColumn("run_id", F.lit(run_id))
-    return {"overwrite": {"series_raw": merged}, "append": {"payload_rejects": rejects}}
+    out["append"] = {"payload_rejects": rejects}
+    return out
 
 
 def silver_stage(store: TableStore, run_id: str, run_ts: dt.datetime,
@@ -102,7 +125,8 @@ def events_stage(store: TableStore, run_id: str, run_ts: dt.datetime,
 
 
 def _publish(store: TableStore, run_id: str, stage: str, out: dict) -> None:
-    store.write_stage(run_id, stage, overwrite=out.get("overwrite"), append=out.get("append"))
+    store.write_stage(run_id, stage, overwrite=out.get("overwrite"), append=out.get("append"),
+                      replace_years=out.get("replace_years"))
 
 
 def run_stages(store: TableStore, run_id: str, run_ts: dt.datetime, stages, builders,

@@ -5,12 +5,18 @@ change a column's type. ``TableStore`` adds writes: every write lands in a fresh
 and becomes visible only when one commit record naming it is appended to the store's
 commit log. A job that stops half-way therefore leaves no partial table for readers, and
 the log also tells a restarted run which of its stages already finished.
+
+The long tables (raw and typed) are written in one folder per year of ``ref_date``. A
+version lists its year folders, so a merge that touches two years rewrites those two
+years and keeps pointing at the folders of every other year.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +34,18 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+# Tables stored in one folder per year of ref_date.
+YEAR_PARTITIONED = {"series_raw", "series_daily"}
+YEAR_COLUMN = "ref_year"
+_YEAR_DIR = re.compile(rf"/{YEAR_COLUMN}=(-?\d+)/?$")
+
+
+def year_of_path(path: str) -> int | None:
+    """The year a year folder holds, or None for a folder holding any year."""
+    m = _YEAR_DIR.search(path)
+    return int(m.group(1)) if m else None
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -96,12 +114,29 @@ class TableStore:
             return current[name]
         return [table_path(self.base_dir, name)]
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, years: Iterable[int] | None = None) -> DataFrame:
+        """The table's current rows; with ``years``, only rows whose ref_date falls in them.
+
+        Year folders outside ``years`` are not read at all; a folder holding any year is
+        read and filtered.
+        """
         paths = self.paths(name)
-        reader = self.spark.read
-        if name in TABLES:
-            reader = reader.schema(TABLES[name])
-        return reader.parquet(*paths)
+        wanted = None if years is None else set(years)
+        if wanted is not None:
+            paths = [p for p in paths if year_of_path(p) in wanted or year_of_path(p) is None]
+        schema = TABLES.get(name)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        df = reader.parquet(*paths)
+        if wanted is not None and any(year_of_path(p) is None for p in paths):
+            df = df.where(F.year("ref_date").isin(sorted(wanted)))
+        return df
+
+    def fully_year_partitioned(self, name: str) -> bool:
+        """Whether every current folder of the table holds a single year."""
+        return name in YEAR_PARTITIONED and all(
+            year_of_path(p) is not None for p in self.paths(name))
 
     def exists(self, name: str) -> bool:
         if name in self._current():
@@ -115,6 +150,16 @@ class TableStore:
         return self._base_exists[name]
 
     # -- writes -------------------------------------------------------------------------
+    def stage(self, df: DataFrame, run_id: str, label: str) -> DataFrame:
+        """Write an intermediate result to the store's staging area and read it back.
+
+        Later steps then read the written rows instead of recomputing them, and the
+        lineage is cut there. Staging folders are never part of a table version.
+        """
+        folder = f"{self.warehouse_dir}/_staging/{run_id}-{label}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(folder)
+        return self.spark.read.schema(df.schema).parquet(folder)
+
     def _new_folder(self, name: str, run_id: str, stage: str) -> str:
         return f"{self.warehouse_dir}/{name}/{run_id}-{stage}-{uuid.uuid4().hex[:8]}"
 
@@ -123,22 +168,43 @@ class TableStore:
             return df
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLES[name]])
 
+    def _write_folder(self, name: str, df: DataFrame, folder: str) -> list[str]:
+        """Write ``df`` under ``folder``; return the folders to list in a version."""
+        df = self._conform(name, df)
+        if name not in YEAR_PARTITIONED:
+            df.write.mode("errorifexists").parquet(folder)
+            return [folder]
+        (df.withColumn(YEAR_COLUMN, F.year("ref_date"))
+         .write.mode("errorifexists").partitionBy(YEAR_COLUMN).parquet(folder))
+        try:
+            files = self.spark.read.parquet(folder).inputFiles()
+        except AnalysisException:
+            return []
+        return sorted({f.rsplit("/", 1)[0] for f in files})
+
     def write_stage(self, run_id: str, stage: str,
                     overwrite: dict[str, DataFrame] | None = None,
-                    append: dict[str, DataFrame] | None = None) -> None:
+                    append: dict[str, DataFrame] | None = None,
+                    replace_years: dict[str, tuple[DataFrame, Iterable[int]]] | None = None) -> None:
         """Write every table of one stage, then publish them with a single commit record.
 
         ``overwrite`` tables get a new version holding exactly the given rows; ``append``
-        tables keep their current folders and gain one folder with the given rows.
+        tables keep their current folders and gain the given rows; ``replace_years``
+        tables get the given rows for the listed years and keep their folders of every
+        other year (the table must be fully year-partitioned).
         """
         records: list[tuple[str, list[str]]] = []
         for name, df in (overwrite or {}).items():
-            folder = self._new_folder(name, run_id, stage)
-            self._conform(name, df).write.mode("errorifexists").parquet(folder)
-            records.append((name, [folder]))
+            records.append((name, self._write_folder(name, df, self._new_folder(name, run_id, stage))))
         for name, df in (append or {}).items():
-            folder = self._new_folder(name, run_id, stage)
-            self._conform(name, df).write.mode("errorifexists").parquet(folder)
             previous = self.paths(name) if self.exists(name) else []
-            records.append((name, previous + [folder]))
+            new = self._write_folder(name, df, self._new_folder(name, run_id, stage))
+            records.append((name, previous + new))
+        for name, (df, years) in (replace_years or {}).items():
+            if not self.fully_year_partitioned(name):
+                raise ValueError(f"{name} is not fully year-partitioned; overwrite it instead")
+            years = set(years)
+            kept = [p for p in self.paths(name) if year_of_path(p) not in years]
+            new = self._write_folder(name, df, self._new_folder(name, run_id, stage))
+            records.append((name, kept + new))
         self._commit(records, run_id, stage)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import alerts, merge, typing
+from tidemark.plans.jobs import raw_write_plan, merge_raw_batch
 from tidemark.schemas import BRONZE, RESPONSES, SILVER
 from tidemark.session import new_warehouse
 from tidemark.sources import catalog as cat
@@ -71,8 +72,7 @@ def ingest_batch(store: TableStore, answers: DataFrame, batch_id: int, query_nam
     fetchable = cat.normalize_catalog(store.read("series_catalog")).select("series_id")
     answers = answers.join(fetchable, "series_id", "left_semi")
     rows = resp.to_bronze_rows(resp.explode_observations(answers, drop_copies=False))
-    cols = ["request_seq", "pos", "value_raw", "payload_json"]
-    batch_best = merge.latest_per_key(rows, merge.KEY, ["request_seq", "pos"], cols[2:] + cols[:2])
+    batch_best = merge.bronze_winners(rows)
     old = store.read(WINNERS) if store.exists(WINNERS) else None
     if old is not None:
         prior = old.select(*merge.KEY, F.struct("request_seq", "pos").alias("_old"))
@@ -85,13 +85,15 @@ def ingest_batch(store: TableStore, answers: DataFrame, batch_id: int, query_nam
     else:
         changed = batch_best
         winners = batch_best
-    raw = merge.merge_bronze(store.read("series_raw"), changed, ts)
+    raw = merge_raw_batch(store, run_id, "changed", changed, ts)
     rejects = resp.payload_rejects(answers)
     if store.exists("payload_rejects"):
         rejects = rejects.join(store.read("payload_rejects").select("request_seq", "pos"),
                                ["request_seq", "pos"], "left_anti")
-    store.write_stage(run_id, "ingest", overwrite={"series_raw": raw, WINNERS: winners},
-                      append={"payload_rejects": rejects})
+    out = raw_write_plan(raw)
+    out.setdefault("overwrite", {})[WINNERS] = winners
+    store.write_stage(run_id, "ingest", overwrite=out.get("overwrite"),
+                      append={"payload_rejects": rejects}, replace_years=out.get("replace_years"))
 
 
 def stream_ingest_bronze_to(store: TableStore, answers_stream: DataFrame, checkpoint: str,
