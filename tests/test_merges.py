@@ -152,3 +152,20 @@ def test_second_merge_rewrites_only_touched_years(spark):
     assert kept == [p for p in first if year_of_path(p) == 2024]
     assert [p for p in second if year_of_path(p) == 2023] != [p for p in first if year_of_path(p) == 2023]
     assert out.columns == ["series_id", "ref_date", "value_raw", "payload_json", "source", "ingested_at"]
+
+
+def test_rerun_changes_only_load_times(spark):
+    folder = mart(spark, [(1, 1, TS, body(("01/01/2024", "4,00"), ("02/01/2024", "4,10"))),
+                          (2, 432, TS, body(("01/01/2024", "11,75"), ("02/01/2024", "11,25")))])
+    wh = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = sorted(jobs.daily_run(spark, folder, run_ts=utc(2024, 3, 1), warehouse=wh).collect())
+    store = TableStore(spark, folder, wh)
+    snap = {n: sorted(tuple(r) for r in store.read(n).drop(*drop).collect())
+            for n, drop in (("series_raw", ["ingested_at"]), ("series_daily", ["load_ts"]),
+                            ("dm_macro_daily", ["load_ts"]))}
+    second = sorted(jobs.daily_run(spark, folder, run_ts=utc(2024, 3, 2), warehouse=wh).collect())
+    assert second == first
+    store = TableStore(spark, folder, wh)
+    for n, drop in (("series_raw", ["ingested_at"]), ("series_daily", ["load_ts"]),
+                    ("dm_macro_daily", ["load_ts"])):
+        assert sorted(tuple(r) for r in store.read(n).drop(*drop).collect()) == snap[n]
