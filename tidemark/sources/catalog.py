@@ -51,6 +51,32 @@ def normalize_catalog(catalog: DataFrame) -> DataFrame:
                     F.coalesce(F.col("frequency"), F.lit(DEFAULT_FREQUENCY)).alias("frequency")))
 
 
+def _field(el, name: str, kind: str):
+    """A field read case-insensitively: lower-case name first, then upper-case."""
+    return F.coalesce(F.try_variant_get(el, f"$.{name}", kind),
+                      F.try_variant_get(el, f"$.{name.upper()}", kind))
+
+
+def catalog_from_json(texts: DataFrame, column: str = "json") -> DataFrame:
+    """Fetchable series from JSON catalog exports, one export per row of ``texts``.
+
+    An export is a bare array of series objects or an object whose ``rows`` or ``data``
+    key holds that array; field names may be upper-case. The rows then go through the
+    same rules as ``normalize_catalog`` (inactive rows are assumed filtered upstream).
+    """
+    doc = F.try_parse_json(F.col(column))
+    arr = F.coalesce(F.try_variant_get(doc, "$", "array<variant>"),
+                     F.try_variant_get(doc, "$.rows", "array<variant>"),
+                     F.try_variant_get(doc, "$.data", "array<variant>"))
+    els = texts.select(F.explode(arr).alias("el"))
+    rows = els.select(
+        _field(F.col("el"), "series_id", "bigint").alias("series_id"),
+        _field(F.col("el"), "series_name", "string").alias("series_name"),
+        _field(F.col("el"), "source_url", "string").alias("source_url"),
+        _field(F.col("el"), "frequency", "string").alias("frequency"))
+    return normalize_catalog(rows.withColumn("active", F.lit(True)))
+
+
 def build_requests(series: DataFrame, as_of: dt.date, lookback_days: int = 365,
                    start: dt.date | None = None) -> DataFrame:
     """One request per series: a window ending on ``as_of`` and the request URL.
