@@ -10,8 +10,11 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 # Settings every mart job relies on: UTC wall clock for date math, adaptive execution
-# for skewed keys and small shuffles, and exact decimal arithmetic (ANSI mode).
+# for skewed keys and small shuffles, and exact decimal arithmetic (ANSI mode). Batch
+# runs need no web UI; pass {"spark.ui.enabled": "true"} in ``extra`` to have one.
 MART_CONF = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

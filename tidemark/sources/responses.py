@@ -36,8 +36,13 @@ def spread(answers: DataFrame) -> DataFrame:
     """
     if answers.isStreaming:
         return answers
-    parallelism = answers.sparkSession.sparkContext.defaultParallelism
-    if answers.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = answers.sparkSession.sparkContext.defaultParallelism
+        partitions = answers.rdd.getNumPartitions()
+    except AttributeError:
+        # Sessions without a local SparkContext (Spark Connect) plan partitions themselves.
+        return answers
+    if partitions < parallelism:
         return answers.repartition(parallelism)
     return answers
 
