@@ -35,7 +35,7 @@ COMMIT_SCHEMA = T.StructType([
 
 
 # Tables stored in one folder per year of ref_date.
-YEAR_PARTITIONED = {"series_raw", "series_daily"}
+YEAR_PARTITIONED = {"series_raw", "series_daily", "bronze_winners"}
 YEAR_COLUMN = "ref_year"
 _YEAR_DIR = re.compile(rf"/{YEAR_COLUMN}=(-?\d+)/?$")
 

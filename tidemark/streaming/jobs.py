@@ -63,7 +63,8 @@ def ingest_batch(store: TableStore, answers: DataFrame, batch_id: int, query_nam
     ``bronze_winners`` keeps, per key, the observation with the greatest
     ``(request_seq, pos)`` seen so far; a key changes only when a batch brings a greater
     one, so arrival order and repeated landings do not matter. Changed keys are merged
-    into the raw table with the batch's processing time.
+    into the raw table with the batch's processing time. Both tables are kept in year
+    folders, and a batch rewrites only the years its observations fall in.
     """
     run_id = f"{query_name}-{batch_id}"
     if _batch_done(store, run_id):
@@ -72,9 +73,11 @@ def ingest_batch(store: TableStore, answers: DataFrame, batch_id: int, query_nam
     fetchable = cat.normalize_catalog(store.read("series_catalog")).select("series_id")
     answers = answers.join(fetchable, "series_id", "left_semi")
     rows = resp.to_bronze_rows(resp.explode_observations(answers, drop_copies=False))
-    batch_best = merge.bronze_winners(rows)
-    old = store.read(WINNERS) if store.exists(WINNERS) else None
-    if old is not None:
+    batch_best = store.stage(merge.bronze_winners(rows), run_id, "batch")
+    years = [r[0] for r in batch_best.select(F.year("ref_date")).distinct().collect()]
+    state_write: dict = {}
+    if store.exists(WINNERS):
+        old = store.read(WINNERS, years)
         prior = old.select(*merge.KEY, F.struct("request_seq", "pos").alias("_old"))
         changed = (batch_best.join(prior, merge.KEY, "left")
                    .where(F.col("_old").isNull()
@@ -82,16 +85,18 @@ def ingest_batch(store: TableStore, answers: DataFrame, batch_id: int, query_nam
                    .drop("_old"))
         winners = (old.join(changed.select(*merge.KEY), merge.KEY, "left_anti")
                    .unionByName(changed.select(*old.columns)))
+        state_write = {"replace_years": {WINNERS: (winners, years)}}
     else:
         changed = batch_best
-        winners = batch_best
+        state_write = {"overwrite": {WINNERS: batch_best}}
     raw = merge_raw_batch(store, run_id, "changed", changed, ts)
     rejects = resp.payload_rejects(answers)
     if store.exists("payload_rejects"):
         rejects = rejects.join(store.read("payload_rejects").select("request_seq", "pos"),
                                ["request_seq", "pos"], "left_anti")
     out = raw_write_plan(raw)
-    out.setdefault("overwrite", {})[WINNERS] = winners
+    for kind, tables in state_write.items():
+        out.setdefault(kind, {}).update(tables)
     store.write_stage(run_id, "ingest", overwrite=out.get("overwrite"),
                       append={"payload_rejects": rejects}, replace_years=out.get("replace_years"))
 
