@@ -55,24 +55,30 @@ def _array(doc: Column) -> Column:
     return F.try_variant_get(doc, "$", "array<variant>")
 
 
-def classify_bodies(responses: DataFrame) -> DataFrame:
-    """Add ``body_class``: no_body, bad_json, not_array, empty_array or array."""
-    doc = _doc(F.col("body"))
-    arr = _array(doc)
-    return spread(responses).withColumn(
+def _classified(responses: DataFrame) -> DataFrame:
+    """Add ``_arr`` (the body's array, or NULL) and ``body_class``, parsing each body once.
+
+    The parsed document and array are separate projections, so each is computed once
+    per row rather than once per condition that reads it.
+    """
+    parsed = spread(responses).withColumn("_doc", _doc(F.col("body")))
+    with_array = parsed.withColumn("_arr", _array(F.col("_doc")))
+    return with_array.withColumn(
         "body_class",
         F.when(F.col("body").isNull(), F.lit(BODY_NULL))
-        .when(doc.isNull(), F.lit(BODY_BAD_JSON))
-        .when(arr.isNull(), F.lit(BODY_NOT_ARRAY))
-        .when(F.size(arr) == 0, F.lit("empty_array"))
-        .otherwise(F.lit("array")))
+        .when(F.col("_doc").isNull(), F.lit(BODY_BAD_JSON))
+        .when(F.col("_arr").isNull(), F.lit(BODY_NOT_ARRAY))
+        .when(F.size("_arr") == 0, F.lit("empty_array"))
+        .otherwise(F.lit("array"))).drop("_doc")
 
 
-def _elements(responses: DataFrame) -> DataFrame:
-    """One row per array element of every array body, with the element's checks."""
-    exploded = spread(responses).select(
-        "series_id", "request_seq",
-        F.posexplode(_array(_doc(F.col("body")))).alias("pos", "el"))
+def classify_bodies(responses: DataFrame) -> DataFrame:
+    """Add ``body_class``: no_body, bad_json, not_array, empty_array or array."""
+    return _classified(responses).drop("_arr")
+
+
+def _element_checks(exploded: DataFrame, keep: list[str]) -> DataFrame:
+    """Fields and reject reason of the element in column ``el``."""
     # One cast reads both keys: a missing key gives SQL NULL, a JSON null a variant null,
     # and an element that is not an object gives a NULL struct.
     fields = exploded.withColumn(
@@ -83,7 +89,7 @@ def _elements(responses: DataFrame) -> DataFrame:
                        F.variant_get(data_v, "$", "string"))
     is_object = F.col("_f").isNotNull()
     return fields.select(
-        "series_id", "request_seq", F.col("pos").cast("int").alias("pos"), "el",
+        *keep, F.col("pos").cast("int").alias("pos"), "el",
         data_text.alias("data"), data_v.alias("data_v"), valor_v.alias("valor_v"),
         F.when(~is_object, F.lit(EL_NOT_OBJECT))
         .when(data_text.isNull() | (data_text == ""), F.lit(EL_MISSING_DATA))
@@ -91,6 +97,14 @@ def _elements(responses: DataFrame) -> DataFrame:
         .alias("element_reject"))
 
 
+def _elements(responses: DataFrame) -> DataFrame:
+    """One row per array element of every array body, with the element's checks."""
+    exploded = spread(responses).select(
+        "series_id", "request_seq",
+        F.posexplode(_array(_doc(F.col("body")))).alias("pos", "el"))
+    return _element_checks(exploded, ["series_id", "request_seq"])
+
+
 def explode_observations(responses: DataFrame, drop_copies: bool = True) -> DataFrame:
     """One row per usable element: ``series_id, request_seq, pos, data, valor``.
 
@@ -135,22 +149,24 @@ def payload_rejects(responses: DataFrame) -> DataFrame:
     """Quarantine rows: every body or element that yields no raw row, with one reason.
 
     Body rows (``pos`` NULL): no_body, bad_json, not_array. Element rows: not_object,
-    missing_data, missing_valor, bad_date; ``raw`` is the element's JSON text.
+    missing_data, missing_valor, bad_date; ``raw`` is the element's JSON text. Each body is
+    parsed once: ``posexplode_outer`` gives body-level rows for bodies without elements.
     """
-    bodies = (classify_bodies(responses.select("request_seq", "series_id", "body"))
-              .where(F.col("body_class").isin(BODY_NULL, BODY_BAD_JSON, BODY_NOT_ARRAY))
-              .select("request_seq", F.lit(None).cast("int").alias("pos"), "series_id",
-                      F.col("body_class").alias("reason"),
-                      F.lit(None).cast("string").alias("raw")))
-    els = _elements(responses.select("request_seq", "series_id", "body"))
+    classed = _classified(responses.select("request_seq", "series_id", "body"))
+    exploded = classed.select("request_seq", "series_id", "body_class",
+                              F.posexplode_outer("_arr").alias("pos", "el"))
+    checked = _element_checks(exploded, ["request_seq", "series_id", "body_class"])
     ref_date, _ = clean_date(F.col("data"))
-    reason = F.coalesce(F.col("element_reject"),
-                        F.when(ref_date.isNull(), F.lit(EL_BAD_DATE)))
-    elements = (els.withColumn("reason", reason).where(F.col("reason").isNotNull())
-                .select("request_seq", "pos", "series_id", "reason",
-                        F.to_json(F.col("el")).alias("raw")))
+    reason = F.when(
+        F.col("pos").isNull(),
+        F.when(F.col("body_class").isin(BODY_NULL, BODY_BAD_JSON, BODY_NOT_ARRAY),
+               F.col("body_class"))).otherwise(
+        F.coalesce(F.col("element_reject"), F.when(ref_date.isNull(), F.lit(EL_BAD_DATE))))
+    rejects = (checked.withColumn("reason", reason).where(F.col("reason").isNotNull())
+               .select("request_seq", "pos", "series_id", "reason",
+                       F.when(F.col("pos").isNotNull(), F.to_json(F.col("el"))).alias("raw")))
     # Copies of one landing give identical reject rows; drop them after the narrow work.
-    return bodies.unionByName(elements).dropDuplicates(["request_seq", "pos"])
+    return rejects.dropDuplicates(["request_seq", "pos"])
 
 
 def response_health(responses: DataFrame) -> DataFrame:
