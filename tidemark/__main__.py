@@ -1,7 +1,7 @@
 """Command line: run a mart job over a table folder, e.g. from spark-submit.
 
-    spark-submit -m tidemark daily --tables /data/mart --warehouse /shared/mart \\
-        --as-of 2026-07-01 --run-ts 2026-07-01T10:30:00Z
+    python -m tidemark daily --tables /data/mart --warehouse /shared/mart \\
+        --as-of 2026-07-01 --run-ts 2026-07-01T10:30:00Z --live --lookback-days 30
 
 Jobs: daily, backfill, ingest, silver, silver-refresh, gold, alerts, alerts-all, seed,
 delete, replay. Writing jobs publish new table versions under --warehouse (default: a
@@ -15,6 +15,7 @@ import datetime as dt
 
 from tidemark.plans import defaults, jobs, replay
 from tidemark.session import build_session
+from tidemark.sources.fetch import http_get
 
 
 def _ts(text: str) -> dt.datetime:
@@ -31,12 +32,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--as-of", type=dt.date.fromisoformat, default=defaults.AS_OF)
     parser.add_argument("--run-ts", type=_ts, default=defaults.RUN_TS)
     parser.add_argument("--start", type=dt.date.fromisoformat, default=defaults.HISTORY_START)
+    parser.add_argument("--live", action="store_true",
+                        help="daily: fetch answers from the API first instead of using saved ones")
+    parser.add_argument("--lookback-days", type=int, default=defaults.LOOKBACK_DAYS)
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"tidemark-{args.job}")
     t, w, ts = args.tables, args.warehouse, args.run_ts
     run = {
-        "daily": lambda: jobs.daily_run(spark, t, args.as_of, ts, w),
+        "daily": lambda: jobs.daily_run(spark, t, args.as_of, ts, w,
+                                        transport=http_get if args.live else None,
+                                        lookback_days=args.lookback_days),
         "backfill": lambda: jobs.backfill_run(spark, t, args.start, ts, w),
         "ingest": lambda: jobs.ingest_bronze(spark, t, ts, w),
         "silver": lambda: jobs.build_silver(spark, t, ts, w),

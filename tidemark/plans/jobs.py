@@ -23,9 +23,11 @@ from tidemark.plans import defaults
 from tidemark.session import new_warehouse
 from tidemark.sources import catalog as cat
 from tidemark.sources import responses as resp
+from tidemark.sources.fetch import Transport, fetch_series, http_get
 from tidemark.sources.tables import TableStore, read_table
 
 STAGES = ("bronze", "silver", "gold", "events")
+LIVE_STAGES = ("fetch",) + STAGES
 
 
 def open_store(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> TableStore:
@@ -34,8 +36,31 @@ def open_store(spark: SparkSession, tables_dir: str, warehouse: str | None = Non
 
 
 # -- stage builders: each returns the DataFrames one stage writes ---------------------------
-def _answers(store: TableStore, catalog_filter: bool, window_start: dt.date | None) -> DataFrame:
+def fetch_stage(store: TableStore, run_id: str, as_of: dt.date, run_ts: dt.datetime,
+                transport: Transport = http_get, lookback_days: int = defaults.LOOKBACK_DAYS,
+                start: dt.date | None = None, parallelism: int = 8) -> dict[str, dict[str, DataFrame]]:
+    """Fetch one answer per fetchable series and save it before anything parses it.
+
+    Request numbers continue above the greatest saved one, so answers of later runs win
+    the raw-table merge. Saving first means a retried or restarted run parses the same
+    answers instead of fetching again.
+    """
+    series = cat.normalize_catalog(store.read("series_catalog"))
+    requests = cat.build_requests(series, as_of, lookback_days, start)
+    answers = fetch_series(requests, transport, parallelism)
+    saved = store.read("api_responses").agg(F.max("request_seq").alias("m")).first()["m"] or 0
+    numbered = answers.select(
+        (F.lit(saved + 1).cast("bigint") + F.monotonically_increasing_id()).alias("request_seq"),
+        F.lit(run_ts).cast("timestamp").alias("run_ts"), "series_id", "url", "window_start",
+        "window_end", "http_status", "received_at", "body", "error")
+    return {"append": {"api_responses": numbered}}
+
+
+def _answers(store: TableStore, catalog_filter: bool, window_start: dt.date | None,
+             run_ts: dt.datetime | None = None) -> DataFrame:
     answers = store.read("api_responses")
+    if run_ts is not None:
+        answers = answers.where(F.col("run_ts") == F.lit(run_ts).cast("timestamp"))
     if window_start is not None:
         answers = answers.where(F.col("window_start") == F.lit(window_start).cast("date"))
     if catalog_filter:
@@ -67,9 +92,14 @@ def raw_write_plan(merged: dict) -> dict[str, dict]:
 
 
 def bronze_stage(store: TableStore, run_id: str, run_ts: dt.datetime, catalog_filter: bool = True,
-                 window_start: dt.date | None = None) -> dict[str, dict[str, DataFrame]]:
-    """Merge parsed answers into the raw table and quarantine what could not be parsed."""
-    answers = _answers(store, catalog_filter, window_start)
+                 window_start: dt.date | None = None,
+                 only_this_run: bool = False) -> dict[str, dict[str, DataFrame]]:
+    """Merge parsed answers into the raw table and quarantine what could not be parsed.
+
+    By default every saved answer is merged; ``only_this_run`` takes just the answers this
+    run fetched.
+    """
+    answers = _answers(store, catalog_filter, window_start, run_ts if only_this_run else None)
     rows = resp.to_bronze_rows(resp.explode_observations(answers, drop_copies=False))
     out = raw_write_plan(merge_raw_batch(store, run_id, "bronze-batch", merge.bronze_winners(rows), run_ts))
     rejects = resp.payload_rejects(answers).withColumn("run_id", F.lit(run_id))
@@ -229,22 +259,29 @@ def cascade_delete(spark, tables_dir, run_ts: dt.datetime = defaults.RUN_TS,
 # -- chains --------------------------------------------------------------------------------
 def daily_run(spark, tables_dir, as_of: dt.date = defaults.AS_OF,
               run_ts: dt.datetime = defaults.RUN_TS, warehouse: str | None = None,
-              stop_after: str | None = None) -> DataFrame:
+              stop_after: str | None = None, transport: Transport | None = None,
+              lookback_days: int = defaults.LOOKBACK_DAYS) -> DataFrame:
     """The daily chain: raw ingest, typing, wide table and alerts, each written in turn.
 
+    Without ``transport`` the ingest merges the saved answers. With one, the run first
+    fetches a ``lookback_days`` window ending on ``as_of`` for every fetchable series,
+    saves the answers, and merges just those.
+
     Starting the same run again (same ``as_of``, ``run_ts`` and warehouse) finishes the
     stages a stopped start left, so the tables equal those of one uninterrupted run.
     ``stop_after`` ends the run after the named stage.
     """
     store = open_store(spark, tables_dir, warehouse)
     rid = defaults.run_id(f"daily-{as_of:%Y%m%d}", run_ts)
+    live = transport is not None
     builders = {
-        "bronze": lambda: bronze_stage(store, rid, run_ts),
+        "fetch": lambda: fetch_stage(store, rid, as_of, run_ts, transport, lookback_days),
+        "bronze": lambda: bronze_stage(store, rid, run_ts, only_this_run=live),
         "silver": lambda: silver_stage(store, rid, run_ts),
         "gold": lambda: gold_stage(store, rid, run_ts),
         "events": lambda: events_stage(store, rid, run_ts, "latest"),
     }
-    run_stages(store, rid, run_ts, STAGES, builders, stop_after)
+    run_stages(store, rid, run_ts, LIVE_STAGES if live else STAGES, builders, stop_after)
     return store.read("dm_events")
 
 
