@@ -100,9 +100,11 @@ def bronze_stage(store: TableStore, run_id: str, run_ts: dt.datetime, catalog_fi
     run fetched.
     """
     answers = _answers(store, catalog_filter, window_start, run_ts if only_this_run else None)
-    rows = resp.to_bronze_rows(resp.explode_observations(answers, drop_copies=False))
-    out = raw_write_plan(merge_raw_batch(store, run_id, "bronze-batch", merge.bronze_winners(rows), run_ts))
-    rejects = resp.payload_rejects(answers).withColumn("run_id", F.lit(run_id))
+    # Bodies are parsed once; the batch and the quarantine both read the staged result.
+    parsed = store.stage(resp.parse_answers(answers), run_id, "parsed")
+    winners = merge.bronze_winners(resp.usable_rows(parsed))
+    out = raw_write_plan(merge_raw_batch(store, run_id, "bronze-batch", winners, run_ts))
+    rejects = resp.rejected_rows(parsed).withColumn("run_id", F.lit(run_id))
     out["append"] = {"payload_rejects": rejects}
     return out
 

@@ -145,28 +145,61 @@ def to_bronze_rows(observations: DataFrame) -> DataFrame:
         F.lit(DEFAULT_SOURCE).alias("source"))
 
 
-def payload_rejects(responses: DataFrame) -> DataFrame:
-    """Quarantine rows: every body or element that yields no raw row, with one reason.
-
-    Body rows (``pos`` NULL): no_body, bad_json, not_array. Element rows: not_object,
-    missing_data, missing_valor, bad_date; ``raw`` is the element's JSON text. Each body is
-    parsed once: ``posexplode_outer`` gives body-level rows for bodies without elements.
+def parse_answers(responses: DataFrame) -> DataFrame:
+    """Every answer parsed once: one row per array element, one row per body without any.
+
+    Columns: ``series_id, request_seq, pos`` (NULL on body rows), ``data, valor, ref_date``,
+    the JSON texts of ``data`` and ``valor`` for payloads, ``reason`` (NULL when the
+    element becomes a raw row, and on the row of an empty array) and ``raw`` (the
+    rejected element's JSON text). Both the raw-table batch (``usable_rows``) and the
+    quarantine (``rejected_rows``) can be cut from one staged copy of this.
     """
     classed = _classified(responses.select("request_seq", "series_id", "body"))
     exploded = classed.select("request_seq", "series_id", "body_class",
                               F.posexplode_outer("_arr").alias("pos", "el"))
     checked = _element_checks(exploded, ["request_seq", "series_id", "body_class"])
     ref_date, _ = clean_date(F.col("data"))
+    dated = checked.withColumn("ref_date", ref_date)
     reason = F.when(
         F.col("pos").isNull(),
         F.when(F.col("body_class").isin(BODY_NULL, BODY_BAD_JSON, BODY_NOT_ARRAY),
                F.col("body_class"))).otherwise(
-        F.coalesce(F.col("element_reject"), F.when(ref_date.isNull(), F.lit(EL_BAD_DATE))))
-    rejects = (checked.withColumn("reason", reason).where(F.col("reason").isNotNull())
-               .select("request_seq", "pos", "series_id", "reason",
-                       F.when(F.col("pos").isNotNull(), F.to_json(F.col("el"))).alias("raw")))
-    # Copies of one landing give identical reject rows; drop them after the narrow work.
-    return rejects.dropDuplicates(["request_seq", "pos"])
+        F.coalesce(F.col("element_reject"), F.when(F.col("ref_date").isNull(), F.lit(EL_BAD_DATE))))
+    return dated.select(
+        "series_id", "request_seq", "pos", "data",
+        json_value_text(F.col("valor_v")).alias("valor"), "ref_date",
+        F.to_json(F.col("data_v")).alias("_data_json"),
+        F.to_json(F.col("valor_v")).alias("_valor_json"),
+        reason.alias("reason"),
+        F.when(F.col("pos").isNotNull() & reason.isNotNull(), F.to_json(F.col("el"))).alias("raw"))
+
+
+def usable_rows(parsed: DataFrame) -> DataFrame:
+    """Raw-table candidate rows (as ``to_bronze_rows``) from ``parse_answers`` output."""
+    payload = F.concat(F.lit('{"data":'), F.col("_data_json"),
+                       F.lit(',"valor":'), F.col("_valor_json"), F.lit("}"))
+    return (parsed.where(F.col("pos").isNotNull() & F.col("reason").isNull())
+            .select("series_id", "request_seq", "pos", "ref_date",
+                    F.col("valor").alias("value_raw"), payload.alias("payload_json"),
+                    F.lit(DEFAULT_SOURCE).alias("source")))
+
+
+def rejected_rows(parsed: DataFrame) -> DataFrame:
+    """Quarantine rows from ``parse_answers`` output, repeated landings dropped."""
+    return (parsed.where(F.col("reason").isNotNull())
+            .select("request_seq", "pos", "series_id", "reason", "raw")
+            # Copies of one landing give identical rows; drop them after the narrow work.
+            .dropDuplicates(["request_seq", "pos"]))
+
+
+def payload_rejects(responses: DataFrame) -> DataFrame:
+    """Quarantine rows: every body or element that yields no raw row, with one reason.
+
+    Body rows (``pos`` NULL): no_body, bad_json, not_array. Element rows: not_object,
+    missing_data, missing_valor, bad_date; ``raw`` is the element's JSON text. Each body is
+    parsed once: ``posexplode_outer`` gives body-level rows for bodies without elements.
+    """
+    return rejected_rows(parse_answers(responses))
 
 
 def response_health(responses: DataFrame) -> DataFrame:

@@ -72,8 +72,8 @@ def ingest_batch(store: TableStore, answers: DataFrame, batch_id: int, query_nam
     ts = _now()
     fetchable = cat.normalize_catalog(store.read("series_catalog")).select("series_id")
     answers = answers.join(fetchable, "series_id", "left_semi")
-    rows = resp.to_bronze_rows(resp.explode_observations(answers, drop_copies=False))
-    batch_best = store.stage(merge.bronze_winners(rows), run_id, "batch")
+    parsed = store.stage(resp.parse_answers(answers), run_id, "parsed")
+    batch_best = store.stage(merge.bronze_winners(resp.usable_rows(parsed)), run_id, "batch")
     years = [r[0] for r in batch_best.select(F.year("ref_date")).distinct().collect()]
     state_write: dict = {}
     if store.exists(WINNERS):
@@ -90,7 +90,7 @@ def ingest_batch(store: TableStore, answers: DataFrame, batch_id: int, query_nam
         changed = batch_best
         state_write = {"overwrite": {WINNERS: batch_best}}
     raw = merge_raw_batch(store, run_id, "changed", changed, ts)
-    rejects = resp.payload_rejects(answers)
+    rejects = resp.rejected_rows(parsed)
     if store.exists("payload_rejects"):
         rejects = rejects.join(store.read("payload_rejects").select("request_seq", "pos"),
                                ["request_seq", "pos"], "left_anti")
