@@ -51,3 +51,12 @@ def test_response_health_counts_copies_once(spark):
     got = {r.series_id: r for r in resp.response_health(df).collect()}
     assert (got[1].n_responses, got[1].n_ok, got[1].n_empty, got[1].n_failed) == (3, 1, 1, 1)
     assert got[1].last_ok_run_ts is not None and got[2].last_ok_run_ts is None
+
+
+def test_answers_attach_to_requests_by_key(spark):
+    from tidemark.sources.fetch import attach_request
+    saved = spark.createDataFrame([(2, "[]"), (1, None), (9, "[]")], "request_seq long, body string")
+    requests = spark.createDataFrame([(1, 11, "u1"), (2, 432, "u2")],
+                                     "request_seq long, series_id long, url string")
+    got = sorted((r.request_seq, r.series_id) for r in attach_request(saved, requests).collect())
+    assert got == [(1, 11), (2, 432)]

@@ -69,3 +69,13 @@ def fetch_series(requests: DataFrame, transport: Transport = http_get,
             yield batch
 
     return requests.repartition(parallelism, "request_seq").mapInPandas(fetch, schema)
+
+
+def attach_request(answers: DataFrame, requests: DataFrame) -> DataFrame:
+    """Saved answers with their request's fields, matched by ``request_seq``.
+
+    Answers are matched by key, never by position, so a lost answer cannot shift the
+    rest onto the wrong series; an answer without a request drops out.
+    """
+    fields = [c for c in requests.columns if c not in answers.columns or c == "request_seq"]
+    return answers.join(requests.select(*fields), "request_seq", "inner")
