@@ -1,6 +1,9 @@
 """Physical plans: no Python in the core jobs, windows partitioned by series on long tables,
 filters and column pruning reaching the Parquet scan."""
 
+import contextlib
+import io
+
 import pytest
 
 from tidemark.plans import jobs, reads
@@ -13,7 +16,10 @@ NO_PYTHON = ["macro_indicators", "explode_observations", "payload_rejects", "res
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("name", NO_PYTHON)

@@ -20,8 +20,6 @@ per date.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -60,22 +58,21 @@ def typed_arrivals(answers: DataFrame, catalog: DataFrame) -> DataFrame:
             .select("series_id", "ref_date", "_first.run_ts", "_first.value_num"))
 
 
-def _newest_two(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _newest_two(rows: pd.DataFrame) -> pd.DataFrame:
     """Walk one series' rows in arrival order; after each run emit its two newest dates."""
-    for rows in groups:
-        rows = rows.sort_values(["run_ts", "ref_date"])
-        top, second = None, None
-        out = []
-        for run_ts, batch in rows.groupby("run_ts", sort=True):
-            for d, v in zip(batch["ref_date"], batch["value_num"]):
-                if top is None or d > top[0]:
-                    top, second = (d, v), top
-                elif second is None or d > second[0]:
-                    second = (d, v)
-            out.append((run_ts, top[0], str(top[1]), None if second is None else str(second[1])))
-        frame = pd.DataFrame(out, columns=["run_ts", "ref_date", "value", "prev"])
-        frame.insert(0, "series_id", rows["series_id"].iloc[0])
-        yield frame
+    rows = rows.sort_values(["run_ts", "ref_date"])
+    top, second = None, None
+    out = []
+    for run_ts, batch in rows.groupby("run_ts", sort=True):
+        for d, v in zip(batch["ref_date"], batch["value_num"]):
+            if top is None or d > top[0]:
+                top, second = (d, v), top
+            elif second is None or d > second[0]:
+                second = (d, v)
+        out.append((run_ts, top[0], str(top[1]), None if second is None else str(second[1])))
+    frame = pd.DataFrame(out, columns=["run_ts", "ref_date", "value", "prev"])
+    frame.insert(0, "series_id", rows["series_id"].iloc[0])
+    return frame
 
 
 def replay_events(answers: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -84,8 +81,7 @@ def replay_events(answers: DataFrame, catalog: DataFrame) -> DataFrame:
     arrivals = typed_arrivals(answers, catalog).where(
         F.col("series_id").isin(SPIKE_SERIES, POLICY_SERIES))
     states = (arrivals.select("series_id", "run_ts", "ref_date", F.col("value_num").cast("string"))
-              .groupBy("series_id").applyInPandas(
-                  lambda pdf: next(_newest_two(iter([pdf]))), TOP2_SCHEMA))
+              .groupBy("series_id").applyInPandas(_newest_two, TOP2_SCHEMA))
     value, prev = F.col("value").cast(DEC_STR), F.col("prev").cast(DEC_STR)
     spikes = states.where(F.col("series_id") == SPIKE_SERIES).where(
         alerts.qualifies_spike(value, prev))
