@@ -76,8 +76,9 @@ def ship_package(spark: SparkSession) -> None:
     if id(sc) in _SHIPPED:
         return
     package_dir = Path(__file__).resolve().parent
-    target = f"{shared_dir(spark)}/tidemark-pkg-{uuid.uuid4().hex[:8]}"
-    archive = shutil.make_archive(target, "zip", root_dir=package_dir.parent,
+    # The archive is built on the driver, and Spark ships it to the executors from there.
+    target = Path(tempfile.mkdtemp(prefix="tidemark-pkg-")) / "tidemark"
+    archive = shutil.make_archive(str(target), "zip", root_dir=package_dir.parent,
                                   base_dir=package_dir.name)
     sc.addPyFile(archive)
     _SHIPPED.add(id(sc))
