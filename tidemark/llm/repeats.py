@@ -62,7 +62,7 @@ def fragments(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         low = np.minimum(low[:span - left], low[left - span:])
     cuts = np.flatnonzero(low[1:] != low[:-1]) + 1
     starts = np.concatenate(([0], cuts))
-    return low[starts], starts, np.append(cuts, len(low)) + MATCH - 1
+    return mix(low[starts]), starts, np.append(cuts, len(low)) + MATCH - 1
 
 
 def _documents(table: pa.Table) -> tuple[pa.Table, list[bytes], np.ndarray]:
