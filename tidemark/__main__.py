@@ -33,18 +33,22 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--run-ts", type=_ts, default=defaults.RUN_TS)
     parser.add_argument("--start", type=dt.date.fromisoformat, default=defaults.HISTORY_START)
     parser.add_argument("--live", action="store_true",
-                        help="daily: fetch answers from the API first instead of using saved ones")
+                        help="daily, backfill, ingest: fetch answers from the API instead of using saved ones")
     parser.add_argument("--lookback-days", type=int, default=defaults.LOOKBACK_DAYS)
+    parser.add_argument("--parallelism", type=int, default=None,
+                        help="requests sent at once (default: the session's shuffle partitions)")
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"tidemark-{args.job}")
     t, w, ts = args.tables, args.warehouse, args.run_ts
+    transport = http_get if args.live else None
     run = {
         "daily": lambda: jobs.daily_run(spark, t, args.as_of, ts, w,
-                                        transport=http_get if args.live else None,
-                                        lookback_days=args.lookback_days),
-        "backfill": lambda: jobs.backfill_run(spark, t, args.start, ts, w),
-        "ingest": lambda: jobs.ingest_bronze(spark, t, ts, w),
+                                        transport=transport, lookback_days=args.lookback_days,
+                                        parallelism=args.parallelism),
+        "backfill": lambda: jobs.backfill_run(spark, t, args.start, ts, w, transport, args.as_of, args.parallelism),
+        "ingest": lambda: jobs.ingest_bronze(spark, t, ts, w, transport, args.as_of, args.lookback_days,
+                                             parallelism=args.parallelism),
         "silver": lambda: jobs.build_silver(spark, t, ts, w),
         "silver-refresh": lambda: jobs.build_silver_refresh(spark, t, ts, w),
         "gold": lambda: jobs.build_gold(spark, t, ts, w),

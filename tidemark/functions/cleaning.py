@@ -93,9 +93,11 @@ def json_value_text(value) -> Column:
     value = F.expr(value) if isinstance(value, str) else value
     is_double = F.schema_of_variant(value).isin("DOUBLE", "FLOAT")
     as_double = F.try_variant_get(value, "$", "double")
-    integral = (F.abs(as_double) < F.lit(1e21)) & (as_double == F.floor(as_double))
-    double_text = F.when(integral, as_double.cast("decimal(38,0)").cast("string")).otherwise(
-        F.lower(as_double.cast("string")))
+    # Fractions need many places, large numbers many digits; outside both, the exponent stays.
+    plain = F.coalesce(F.when(F.abs(as_double) < 1, as_double.try_cast("decimal(38,37)").cast("string")),
+                       as_double.try_cast("decimal(38,16)").cast("string"), F.lower(as_double.cast("string")))
+    double_text = F.when(plain.contains("e"), plain).otherwise(F.regexp_replace(plain, "[.]?0+$", ""))
+    double_text = F.when(as_double == 0, F.lit("0")).otherwise(double_text)
     # Strings, decimals, integers and booleans print as they should; only doubles
     # (numbers written with an exponent) need their own form.
     return (F.when(value.isNull(), F.lit(None).cast("string"))

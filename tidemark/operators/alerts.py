@@ -31,7 +31,7 @@ def _spike_fields(value: Column, pct: Column) -> list[Column]:
     return [
         F.when(pct > 0, F.lit("SPIKE_UP")).otherwise(F.lit("SPIKE_DOWN")).alias("event_type"),
         value.cast(DEC_STR).alias("event_value"),
-        F.round(pct, 6).cast(DEC_STR).alias("zscore"),
+        F.round(pct, 6).try_cast(DEC_STR).alias("zscore"),
     ]
 
 
@@ -40,7 +40,7 @@ def spike_events(gold: DataFrame, column: str = SPIKE_COLUMN, series_id: int = S
     """Spike events over the wide table's ``column``: one per qualifying date.
 
     ``zscore`` holds the percent change rounded half away from zero to six places (the
-    column keeps its historical name; no z-score is computed) and ``details`` is
+    column keeps its historical name; no z-score is computed; NULL when it exceeds the type) and ``details`` is
     ``{"pct_change": ...}`` holding that same six-place value.
     """
     changes = pct_change(gold.select(*by, "ref_date", column), column, by)

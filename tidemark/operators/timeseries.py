@@ -68,10 +68,10 @@ def rolling_sum(df: DataFrame, value: str = "value_num", rows: int = ROLLING_ROW
     """Sum of the non-null values of each row and its ``rows - 1`` predecessors.
 
     Rows, not months: a missing month is skipped. The first rows get partial sums; the
-    sum is NULL only when every value in the frame is NULL.
+    sum is NULL when every value in the frame is NULL or the sum exceeds the column's type.
     """
     w = _window(by).rowsBetween(-(rows - 1), 0)
-    return df.withColumn(out, F.sum(value).over(w).cast(DEC_STR))
+    return df.withColumn(out, F.sum(value).over(w).try_cast(DEC_STR))
 
 
 def macro_indicators(silver: DataFrame,

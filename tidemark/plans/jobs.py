@@ -14,6 +14,7 @@ the same inputs, giving the same rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from tidemark.session import new_warehouse
 from tidemark.sources import catalog as cat
 from tidemark.sources import responses as resp
 from tidemark.sources.fetch import Transport, fetch_series, http_get
-from tidemark.sources.tables import TableStore, read_table
+from tidemark.sources.tables import StaleTable, TableStore, read_table
 
 STAGES = ("bronze", "silver", "gold", "events")
 LIVE_STAGES = ("fetch",) + STAGES
@@ -38,7 +39,7 @@ def open_store(spark: SparkSession, tables_dir: str, warehouse: str | None = Non
 # -- stage builders: each returns the DataFrames one stage writes ---------------------------
 def fetch_stage(store: TableStore, run_id: str, as_of: dt.date, run_ts: dt.datetime,
                 transport: Transport = http_get, lookback_days: int = defaults.LOOKBACK_DAYS,
-                start: dt.date | None = None, parallelism: int = 8) -> dict[str, dict[str, DataFrame]]:
+                start: dt.date | None = None, parallelism: int | None = None) -> dict[str, dict[str, DataFrame]]:
     """Fetch one answer per fetchable series and save it before anything parses it.
 
     Request numbers continue above the greatest saved one, so answers of later runs win
@@ -56,19 +57,29 @@ def fetch_stage(store: TableStore, run_id: str, as_of: dt.date, run_ts: dt.datet
     return {"append": {"api_responses": numbered}}
 
 
-def _answers(store: TableStore, catalog_filter: bool, window_start: dt.date | None,
-             run_ts: dt.datetime | None = None) -> DataFrame:
+def _answers(store: TableStore, window_start: dt.date | None, run_ts: dt.datetime | None = None) -> DataFrame:
     answers = store.read("api_responses")
     if run_ts is not None:
         answers = answers.where(F.col("run_ts") == F.lit(run_ts).cast("timestamp"))
     if window_start is not None:
         answers = answers.where(F.col("window_start") == F.lit(window_start).cast("date"))
-    if catalog_filter:
-        fetchable = cat.normalize_catalog(store.read("series_catalog")).select("series_id")
-        answers = answers.join(fetchable, "series_id", "left_semi")
     return answers
 
 
+def of_fetchable(parsed: DataFrame, store: TableStore) -> DataFrame:
+    """Parsed rows of series the catalog lists as fetchable."""
+    fetchable = cat.normalize_catalog(store.read("series_catalog")).select("series_id")
+    return parsed.join(fetchable, "series_id", "left_semi")
+
+
+def unrecorded(store: TableStore, name: str, rejects: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``rejects`` whose keys the quarantine table ``name`` lacks; nulls are equal."""
+    if not store.exists(name):
+        return rejects
+    old = store.read(name).select(*(F.col(k).alias(f"_old_{k}") for k in keys))
+    return rejects.join(old, [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in keys], "left_anti")
+
+
 def merge_raw_batch(store: TableStore, run_id: str, label: str, winners: DataFrame,
                     run_ts: dt.datetime) -> dict[str, tuple[DataFrame, list[int]] | DataFrame]:
     """Merge one-row-per-key raw winners into the raw table, rewriting only touched years.
@@ -99,12 +110,14 @@ def bronze_stage(store: TableStore, run_id: str, run_ts: dt.datetime, catalog_fi
     By default every saved answer is merged; ``only_this_run`` takes just the answers this
     run fetched.
     """
-    answers = _answers(store, catalog_filter, window_start, run_ts if only_this_run else None)
+    answers = _answers(store, window_start, run_ts if only_this_run else None)
     # Bodies are parsed once; the batch and the quarantine both read the staged result.
-    parsed = store.stage(resp.parse_answers(answers), run_id, "parsed")
+    parsed = resp.parse_answers(answers)
+    parsed = store.stage(of_fetchable(parsed, store) if catalog_filter else parsed, run_id, "parsed")
     winners = merge.bronze_winners(resp.usable_rows(parsed))
     out = raw_write_plan(merge_raw_batch(store, run_id, "bronze-batch", winners, run_ts))
-    rejects = resp.rejected_rows(parsed).withColumn("run_id", F.lit(run_id))
+    rejects = unrecorded(store, "payload_rejects", resp.rejected_rows(parsed), ["request_seq", "pos"]) \
+        .withColumn("run_id", F.lit(run_id))
     out["append"] = {"payload_rejects": rejects}
     return out
 
@@ -124,7 +137,8 @@ def silver_stage(store: TableStore, run_id: str, run_ts: dt.datetime,
         return {"overwrite": {"series_daily": merge.merge_silver(silver, batch, run_ts)}}
     pending = typing.pending_rows(bronze, catalog, silver)
     new_rows = merge.insert_new_silver(typing.to_silver_rows(pending), run_ts)
-    rejects = typing.typing_rejects(pending).withColumn("run_id", F.lit(run_id))
+    rejects = unrecorded(store, "typing_rejects", typing.typing_rejects(pending),
+                         ["series_id", "ref_date", "value_raw"]).withColumn("run_id", F.lit(run_id))
     return {"append": {"series_daily": new_rows, "typing_rejects": rejects}}
 
 
@@ -156,9 +170,19 @@ def events_stage(store: TableStore, run_id: str, run_ts: dt.datetime,
     return {"append": {"dm_events": fresh}}
 
 
-def _publish(store: TableStore, run_id: str, stage: str, out: dict) -> None:
-    store.write_stage(run_id, stage, overwrite=out.get("overwrite"), append=out.get("append"),
-                      replace_years=out.get("replace_years"))
+def redo(store: TableStore, attempt: Callable[[], None], tries: int = 5) -> None:
+    """Run a stage, again from the current tables if another writer came first."""
+    for left in reversed(range(tries)):
+        store.refresh()
+        try:
+            return attempt()
+        except StaleTable:
+            if not left:
+                raise
+
+
+def _publish(store: TableStore, run_id: str, stage: str, build: Callable[[], dict]) -> None:
+    redo(store, lambda: store.write_stage(run_id, stage, **build()))
 
 
 def run_stages(store: TableStore, run_id: str, run_ts: dt.datetime, stages, builders,
@@ -167,18 +191,32 @@ def run_stages(store: TableStore, run_id: str, run_ts: dt.datetime, stages, buil
     done = store.finished_stages(run_id)
     for stage in stages:
         if stage not in done:
-            _publish(store, run_id, stage, builders[stage]())
+            _publish(store, run_id, stage, builders[stage])
         if stage == stop_after:
             return
 
 
 # -- single-stage jobs ---------------------------------------------------------------------
 def ingest_bronze(spark, tables_dir, run_ts: dt.datetime = defaults.RUN_TS,
-                  warehouse: str | None = None) -> DataFrame:
-    """Daily ingest of saved answers of fetchable series into the raw table."""
+                  warehouse: str | None = None, transport: Transport | None = None,
+                  as_of: dt.date = defaults.AS_OF, lookback_days: int = defaults.LOOKBACK_DAYS,
+                  start: dt.date | None = None, parallelism: int | None = None) -> DataFrame:
+    """Ingest answers of fetchable series into the raw table.
+
+    Without ``transport`` all saved answers are merged. With one, the job first fetches the
+    window that ends on ``as_of`` (from ``start``, or of ``lookback_days``) and merges that.
+    """
     store = open_store(spark, tables_dir, warehouse)
     rid = defaults.run_id("ingest", run_ts)
-    _publish(store, rid, "bronze", bronze_stage(store, rid, run_ts))
+    live = transport is not None
+    builders = {
+        "fetch": lambda: fetch_stage(store, rid, as_of, run_ts, transport, lookback_days, start, parallelism),
+        "bronze": lambda: bronze_stage(store, rid, run_ts, only_this_run=live),
+    }
+    if live:
+        run_stages(store, rid, run_ts, ("fetch", "bronze"), builders)
+    else:
+        _publish(store, rid, "bronze", builders["bronze"])
     return store.read("series_raw")
 
 
@@ -194,7 +232,7 @@ def build_silver(spark, tables_dir, run_ts: dt.datetime = defaults.RUN_TS,
     """Incremental typing: append typed rows for raw keys the typed table lacks."""
     store = open_store(spark, tables_dir, warehouse)
     rid = defaults.run_id("silver", run_ts)
-    _publish(store, rid, "silver", silver_stage(store, rid, run_ts))
+    _publish(store, rid, "silver", lambda: silver_stage(store, rid, run_ts))
     return store.read("series_daily")
 
 
@@ -203,7 +241,7 @@ def build_silver_refresh(spark, tables_dir, run_ts: dt.datetime = defaults.RUN_T
     """Full refresh of the typed table, so raw revisions reach it."""
     store = open_store(spark, tables_dir, warehouse)
     rid = defaults.run_id("silver-refresh", run_ts)
-    _publish(store, rid, "silver", silver_stage(store, rid, run_ts, refresh=True))
+    _publish(store, rid, "silver", lambda: silver_stage(store, rid, run_ts, refresh=True))
     return store.read("series_daily")
 
 
@@ -212,7 +250,7 @@ def build_gold(spark, tables_dir, run_ts: dt.datetime = defaults.RUN_TS,
     """Refresh the wide table from the typed table; no date is ever deleted."""
     store = open_store(spark, tables_dir, warehouse)
     rid = defaults.run_id("gold", run_ts)
-    _publish(store, rid, "gold", gold_stage(store, rid, run_ts))
+    _publish(store, rid, "gold", lambda: gold_stage(store, rid, run_ts))
     return store.read("dm_macro_daily")
 
 
@@ -221,7 +259,7 @@ def detect_events(spark, tables_dir, run_ts: dt.datetime = defaults.RUN_TS,
     """Daily alerts on the newest exchange-rate and policy-rate rows."""
     store = open_store(spark, tables_dir, warehouse)
     rid = defaults.run_id(f"events-{scope}", run_ts)
-    _publish(store, rid, "events", events_stage(store, rid, run_ts, scope))
+    _publish(store, rid, "events", lambda: events_stage(store, rid, run_ts, scope))
     return store.read("dm_events")
 
 
@@ -262,7 +300,7 @@ def cascade_delete(spark, tables_dir, run_ts: dt.datetime = defaults.RUN_TS,
 def daily_run(spark, tables_dir, as_of: dt.date = defaults.AS_OF,
               run_ts: dt.datetime = defaults.RUN_TS, warehouse: str | None = None,
               stop_after: str | None = None, transport: Transport | None = None,
-              lookback_days: int = defaults.LOOKBACK_DAYS) -> DataFrame:
+              lookback_days: int = defaults.LOOKBACK_DAYS, parallelism: int | None = None) -> DataFrame:
     """The daily chain: raw ingest, typing, wide table and alerts, each written in turn.
 
     Without ``transport`` the ingest merges the saved answers. With one, the run first
@@ -277,7 +315,7 @@ def daily_run(spark, tables_dir, as_of: dt.date = defaults.AS_OF,
     rid = defaults.run_id(f"daily-{as_of:%Y%m%d}", run_ts)
     live = transport is not None
     builders = {
-        "fetch": lambda: fetch_stage(store, rid, as_of, run_ts, transport, lookback_days),
+        "fetch": lambda: fetch_stage(store, rid, as_of, run_ts, transport, lookback_days, None, parallelism),
         "bronze": lambda: bronze_stage(store, rid, run_ts, only_this_run=live),
         "silver": lambda: silver_stage(store, rid, run_ts),
         "gold": lambda: gold_stage(store, rid, run_ts),
@@ -288,16 +326,23 @@ def daily_run(spark, tables_dir, as_of: dt.date = defaults.AS_OF,
 
 
 def backfill_run(spark, tables_dir, start: dt.date = defaults.HISTORY_START,
-                 run_ts: dt.datetime = defaults.RUN_TS, warehouse: str | None = None) -> DataFrame:
-    """History load: full-history answers are ingested, typed and pivoted; no alerts."""
+                 run_ts: dt.datetime = defaults.RUN_TS, warehouse: str | None = None,
+                 transport: Transport | None = None, as_of: dt.date = defaults.AS_OF,
+                 parallelism: int | None = None) -> DataFrame:
+    """History load: answers from ``start`` on are ingested, typed and pivoted; no alerts.
+
+    With ``transport`` the answers are fetched first; without, saved ones are used.
+    """
+    live = transport is not None
     store = open_store(spark, tables_dir, warehouse)
     rid = defaults.run_id(f"backfill-{start:%Y%m%d}", run_ts)
     builders = {
-        "bronze": lambda: bronze_stage(store, rid, run_ts, window_start=start),
+        "fetch": lambda: fetch_stage(store, rid, as_of, run_ts, transport, start=start, parallelism=parallelism),
+        "bronze": lambda: bronze_stage(store, rid, run_ts, window_start=start, only_this_run=live),
         "silver": lambda: silver_stage(store, rid, run_ts),
         "gold": lambda: gold_stage(store, rid, run_ts),
     }
-    run_stages(store, rid, run_ts, ("bronze", "silver", "gold"), builders)
+    run_stages(store, rid, run_ts, ("fetch",) * live + ("bronze", "silver", "gold"), builders)
     return store.read("dm_macro_daily")
 
 

@@ -45,9 +45,10 @@ TOP2_SCHEMA = T.StructType([
 def typed_arrivals(answers: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per key, the run that first typed it and the typed value: ``(series_id, ref_date, run_ts, value_num)``."""
     fetchable = cat.normalize_catalog(catalog).select("series_id")
-    answers = answers.join(fetchable, "series_id", "left_semi")
     runs = answers.select("request_seq", "run_ts").dropDuplicates(["request_seq"])
-    obs = resp.to_bronze_rows(resp.explode_observations(answers, drop_copies=False))
+    # Bodies are parsed where they are scanned; only the narrow rows meet the catalog.
+    obs = (resp.to_bronze_rows(resp.explode_observations(answers, drop_copies=False))
+           .join(fetchable, "series_id", "left_semi"))
     per_run = merge.latest_per_key(obs.join(runs, "request_seq"), ["series_id", "ref_date", "run_ts"],
                                    ["request_seq", "pos"], ["value_raw"])
     known = per_run.join(catalog.select("series_id"), "series_id", "left_semi")
@@ -85,7 +86,7 @@ def replay_events(answers: DataFrame, catalog: DataFrame) -> DataFrame:
     value, prev = F.col("value").cast(DEC_STR), F.col("prev").cast(DEC_STR)
     spikes = states.where(F.col("series_id") == SPIKE_SERIES).where(
         alerts.qualifies_spike(value, prev))
-    pct = F.round(timeseries.percent_change(value, prev), 6).cast(DEC_STR)
+    pct = F.round(timeseries.percent_change(value, prev), 6).try_cast(DEC_STR)
     spike_rows = spikes.select(
         "run_ts", "ref_date", "series_id",
         F.when(timeseries.percent_change(value, prev) > 0, F.lit("SPIKE_UP"))

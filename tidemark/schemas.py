@@ -107,6 +107,18 @@ EVENTS = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
+# Tables that the jobs create on their first write.
+WINNERS = T.StructType([
+    T.StructField("series_id", T.LongType()), T.StructField("ref_date", T.DateType()),
+    T.StructField("value_raw", T.StringType()), T.StructField("payload_json", T.StringType()),
+    T.StructField("request_seq", T.LongType()), T.StructField("pos", T.IntegerType()),
+])
+PAYLOAD_REJECTS = T.StructType([
+    T.StructField("request_seq", T.LongType()), T.StructField("pos", T.IntegerType()),
+    T.StructField("series_id", T.LongType()), T.StructField("reason", T.StringType()),
+    T.StructField("raw", T.StringType()), T.StructField("run_id", T.StringType()),
+])
+
 TABLES: dict[str, T.StructType] = {
     "series_catalog": CATALOG,
     "api_responses": RESPONSES,
@@ -114,6 +126,8 @@ TABLES: dict[str, T.StructType] = {
     "series_daily": SILVER,
     "dm_macro_daily": GOLD,
     "dm_events": EVENTS,
+    "bronze_winners": WINNERS,
+    "payload_rejects": PAYLOAD_REJECTS,
 }
 
 TABLE_KEYS: dict[str, tuple[str, ...]] = {

@@ -20,6 +20,11 @@ MART_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # A repeated key in a JSON object keeps its last value, as in most JSON readers.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Streams remember every request number, which may outgrow the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 

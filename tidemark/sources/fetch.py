@@ -1,7 +1,7 @@
 """Fetching series answers from the statistics API on the executors.
 
-Requests are spread over ``parallelism`` partitions, which also caps the number of
-concurrent connections to the API. Each partition fetches its requests through
+Requests are spread over ``parallelism`` partitions (by default the session's shuffle
+partitions), which also sets the number of concurrent connections to the API. Each partition fetches its requests through
 ``mapInPandas``; a failed request becomes a row with its error text instead of failing
 the job, and every body is kept whole. Fetching is a side effect that Spark may retry,
 so save the result (``TableStore.write_stage``) before parsing it.
@@ -10,6 +10,7 @@ so save the result (``TableStore.write_stage``) before parsing it.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -24,6 +25,8 @@ from tidemark.session import ship_package
 # (http_status, body, error) for one URL.
 Transport = Callable[[str], tuple]
 
+ANSWERS_HELD = 20  # answers a task holds in memory at once
+RETRIES = 2
 ANSWER_FIELDS = [
     T.StructField("http_status", T.IntegerType()),
     T.StructField("received_at", T.TimestampType()),
@@ -33,7 +36,7 @@ ANSWER_FIELDS = [
 
 
 def http_get(url: str, timeout: float = 30.0) -> tuple:
-    """GET ``url``; return ``(status, body, error)``. Also reads ``file://`` URLs."""
+    """GET ``url``; return ``(status, body, error)``. Also reads ``data:`` URLs."""
     try:
         with urllib.request.urlopen(url, timeout=timeout) as answer:
             status = getattr(answer, "status", None) or 200
@@ -45,8 +48,19 @@ def http_get(url: str, timeout: float = 30.0) -> tuple:
         return None, None, f"{type(exc).__name__}: {exc}"
 
 
+def _patient(transport: Transport, url: str) -> tuple:
+    """One answer; a busy server or a timeout is tried again, ``RETRIES`` times at most."""
+    for wait in range(RETRIES + 1):
+        answer = transport(url)
+        if answer[0] != 429 and "timeout" not in (answer[2] or "").lower():
+            break
+        if wait < RETRIES:
+            time.sleep(2 ** wait)
+    return answer
+
+
 def fetch_series(requests: DataFrame, transport: Transport = http_get,
-                 parallelism: int = 8) -> DataFrame:
+                 parallelism: int | None = None) -> DataFrame:
     """Requests plus ``http_status, received_at, body, error``: one GET per request row.
 
     ``requests`` needs a ``url`` column; a ``request_seq`` is added from the series id
@@ -59,8 +73,8 @@ def fetch_series(requests: DataFrame, transport: Transport = http_get,
     schema = T.StructType(list(requests.schema.fields) + ANSWER_FIELDS)
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            answers = [transport(url) + (dt.datetime.now(dt.timezone.utc),) for url in batch["url"]]
+        for batch in (b.iloc[low:low + ANSWERS_HELD] for b in batches for low in range(0, len(b), ANSWERS_HELD)):
+            answers = [_patient(transport, url) + (dt.datetime.now(dt.timezone.utc),) for url in batch["url"]]
             batch = batch.copy()
             batch["http_status"] = pd.array([a[0] for a in answers], dtype="Int32")
             batch["received_at"] = [a[3] for a in answers]
@@ -68,7 +82,8 @@ def fetch_series(requests: DataFrame, transport: Transport = http_get,
             batch["error"] = [a[2] for a in answers]
             yield batch
 
-    return requests.repartition(parallelism, "request_seq").mapInPandas(fetch, schema)
+    spread = requests.repartition(*([parallelism] if parallelism else []), "request_seq")
+    return spread.mapInPandas(fetch, schema)
 
 
 def attach_request(answers: DataFrame, requests: DataFrame) -> DataFrame:

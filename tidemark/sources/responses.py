@@ -5,8 +5,9 @@ Bodies are parsed once with ``try_parse_json`` into a variant and flattened with
 ``posexplode``; all checks are native expressions, so no Python runs per row.
 
 Answers may land more than once under the same ``request_seq`` as whole-row copies.
-Functions that count or list answers drop the copies after reducing each answer to small
-rows, so the shuffle that removes them never carries whole bodies.
+Where copies matter they are dropped by request number before parsing: one even shuffle
+that also spreads the parsing over all tasks. Keyed merges and distinct counts are not
+changed by copies and parse straight from the scan.
 """
 
 from __future__ import annotations
@@ -26,33 +27,17 @@ EL_MISSING_VALOR = "missing_valor"
 EL_BAD_DATE = "bad_date"
 
 
-def spread(answers: DataFrame) -> DataFrame:
-    """Spread answers over at least the session's default parallelism before parsing.
+def _doc(body: Column) -> Column:
+    """The body as a one-element array, NULL when it isn't valid JSON.
 
-    Parsing bodies is the costly step. A scan of few large row groups yields fewer tasks
-    than cores; a round-robin repartition then lets every core parse. Inputs that already
-    arrive in enough partitions, as a large table does, are left as they are, and so are
-    streams, whose micro-batches Spark sizes itself.
+    Parsing stops at the end of the first value, so the body is put in brackets: then text
+    after it makes the whole invalid.
     """
-    if answers.isStreaming:
-        return answers
-    try:
-        parallelism = answers.sparkSession.sparkContext.defaultParallelism
-        partitions = answers.rdd.getNumPartitions()
-    except AttributeError:
-        # Sessions without a local SparkContext (Spark Connect) plan partitions themselves.
-        return answers
-    if partitions < parallelism:
-        return answers.repartition(parallelism)
-    return answers
-
-
-def _doc(body: Column) -> Column:
-    return F.try_parse_json(body)
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
 
 
 def _array(doc: Column) -> Column:
-    return F.try_variant_get(doc, "$", "array<variant>")
+    return F.try_variant_get(doc, "$[0]", "array<variant>")
 
 
 def _classified(responses: DataFrame) -> DataFrame:
@@ -61,12 +46,13 @@ def _classified(responses: DataFrame) -> DataFrame:
     The parsed document and array are separate projections, so each is computed once
     per row rather than once per condition that reads it.
     """
-    parsed = spread(responses).withColumn("_doc", _doc(F.col("body")))
+    parsed = responses.withColumn("_doc", _doc(F.col("body")))
     with_array = parsed.withColumn("_arr", _array(F.col("_doc")))
     return with_array.withColumn(
         "body_class",
         F.when(F.col("body").isNull(), F.lit(BODY_NULL))
-        .when(F.col("_doc").isNull(), F.lit(BODY_BAD_JSON))
+        .when(F.col("_doc").isNull() | (F.size(F.try_variant_get("_doc", "$", "array<variant>")) != 1),
+              F.lit(BODY_BAD_JSON))
         .when(F.col("_arr").isNull(), F.lit(BODY_NOT_ARRAY))
         .when(F.size("_arr") == 0, F.lit("empty_array"))
         .otherwise(F.lit("array"))).drop("_doc")
@@ -99,7 +85,7 @@ def _element_checks(exploded: DataFrame, keep: list[str]) -> DataFrame:
 
 def _elements(responses: DataFrame) -> DataFrame:
     """One row per array element of every array body, with the element's checks."""
-    exploded = spread(responses).select(
+    exploded = responses.select(
         "series_id", "request_seq",
         F.posexplode(_array(_doc(F.col("body")))).alias("pos", "el"))
     return _element_checks(exploded, ["series_id", "request_seq"])
@@ -113,15 +99,14 @@ def explode_observations(responses: DataFrame, drop_copies: bool = True) -> Data
     ``drop_copies=False`` skips removing repeated landings, for callers whose next step
     is insensitive to identical copies (keyed merges, distinct counts).
     """
+    if drop_copies:
+        responses = responses.dropDuplicates(["request_seq"])
     els = _elements(responses).where(F.col("element_reject").isNull())
-    out = els.select(
+    return els.select(
         "series_id", "request_seq", "pos", "data",
         json_value_text(F.col("valor_v")).alias("valor"),
         F.to_json(F.col("data_v")).alias("_data_json"),
         F.to_json(F.col("valor_v")).alias("_valor_json"))
-    if drop_copies:
-        out = out.dropDuplicates(["request_seq", "pos"])
-    return out
 
 
 def observation_dates(observations: DataFrame) -> DataFrame:
@@ -154,7 +139,7 @@ def parse_answers(responses: DataFrame) -> DataFrame:
     rejected element's JSON text). Both the raw-table batch (``usable_rows``) and the
     quarantine (``rejected_rows``) can be cut from one staged copy of this.
     """
-    classed = _classified(responses.select("request_seq", "series_id", "body"))
+    classed = _classified(responses.select("request_seq", "series_id", "body").dropDuplicates(["request_seq"]))
     exploded = classed.select("request_seq", "series_id", "body_class",
                               F.posexplode_outer("_arr").alias("pos", "el"))
     checked = _element_checks(exploded, ["request_seq", "series_id", "body_class"])
@@ -185,11 +170,9 @@ def usable_rows(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:
-    """Quarantine rows from ``parse_answers`` output, repeated landings dropped."""
+    """Quarantine rows from ``parse_answers`` output."""
     return (parsed.where(F.col("reason").isNotNull())
-            .select("request_seq", "pos", "series_id", "reason", "raw")
-            # Copies of one landing give identical rows; drop them after the narrow work.
-            .dropDuplicates(["request_seq", "pos"]))
+            .select("request_seq", "pos", "series_id", "reason", "raw"))
 
 
 def payload_rejects(responses: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ years and keeps pointing at the folders of every other year.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import time
 import uuid
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.operators.conform import conform
 from tidemark.schemas import TABLES
 
 COMMIT_SCHEMA = T.StructType([
@@ -58,6 +60,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+class StaleTable(RuntimeError):
+    """Another writer published a table after this stage had read it."""
+
+
 class TableStore:
     """The mart's tables: a read-only base folder plus versions written by jobs.
 
@@ -73,6 +79,7 @@ class TableStore:
         self.log_dir = f"{self.warehouse_dir}/_commits"
         self._log: list[dict] | None = None
         self._base_exists: dict[str, bool] = {}
+        self._read_at: dict[str, int] = {}
 
     # -- commit log -------------------------------------------------------------------
     def commits(self, refresh: bool = False) -> list[dict]:
@@ -95,20 +102,29 @@ class TableStore:
             current[rec["table_name"]] = list(rec["paths"])
         return current
 
+    def refresh(self) -> None:
+        """Start a stage: see what other writers have published and forget earlier reads."""
+        self._read_at.clear()
+        self.commits(refresh=True)
+
+    def _newest(self, name: str) -> int:
+        return max((r["commit_seq"] for r in self.commits() if r["table_name"] == name), default=0)
+
     def finished_stages(self, run_id: str) -> set[str]:
         return {r["stage"] for r in self.commits() if r["run_id"] == run_id}
 
     def _commit(self, records: list[tuple[str, list[str]]], run_id: str, stage: str) -> None:
-        self.commits()
         seq = time.time_ns()
         rows = [(name, paths, run_id, stage, seq + i) for i, (name, paths) in enumerate(records)]
         # One append holds every table of a stage, so they become visible together.
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.log_dir))
         self._log.extend(dict(zip(COMMIT_SCHEMA.fieldNames(), r)) for r in rows)
+        self._read_at.clear()
 
     # -- reads --------------------------------------------------------------------------
     def paths(self, name: str) -> list[str]:
+        self._read_at.setdefault(name, self._newest(name))
         current = self._current()
         if name in current:
             return current[name]
@@ -166,7 +182,7 @@ class TableStore:
     def _conform(self, name: str, df: DataFrame) -> DataFrame:
         if name not in TABLES:
             return df
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLES[name]])
+        return conform(df, name, dt.datetime.now(dt.timezone.utc))
 
     def _write_folder(self, name: str, df: DataFrame, folder: str) -> list[str]:
         """Write ``df`` under ``folder``; return the folders to list in a version."""
@@ -174,7 +190,8 @@ class TableStore:
         if name not in YEAR_PARTITIONED:
             df.write.mode("errorifexists").parquet(folder)
             return [folder]
-        (df.withColumn(YEAR_COLUMN, F.year("ref_date"))
+        # Grouping by year first keeps the number of files to what the rows need.
+        (df.withColumn(YEAR_COLUMN, F.year("ref_date")).hint("rebalance", YEAR_COLUMN)
          .write.mode("errorifexists").partitionBy(YEAR_COLUMN).parquet(folder))
         try:
             files = self.spark.read.parquet(folder).inputFiles()
@@ -192,14 +209,16 @@ class TableStore:
         tables keep their current folders and gain the given rows; ``replace_years``
         tables get the given rows for the listed years and keep their folders of every
         other year (the table must be fully year-partitioned).
+
+        Raises ``StaleTable``, publishing nothing, when another writer has changed a table
+        that this stage read and writes; the stage then has to be built again.
         """
         records: list[tuple[str, list[str]]] = []
+        added: list[tuple[str, list[str]]] = []
         for name, df in (overwrite or {}).items():
             records.append((name, self._write_folder(name, df, self._new_folder(name, run_id, stage))))
         for name, df in (append or {}).items():
-            previous = self.paths(name) if self.exists(name) else []
-            new = self._write_folder(name, df, self._new_folder(name, run_id, stage))
-            records.append((name, previous + new))
+            added.append((name, self._write_folder(name, df, self._new_folder(name, run_id, stage))))
         for name, (df, years) in (replace_years or {}).items():
             if not self.fully_year_partitioned(name):
                 raise ValueError(f"{name} is not fully year-partitioned; overwrite it instead")
@@ -207,4 +226,9 @@ class TableStore:
             kept = [p for p in self.paths(name) if year_of_path(p) not in years]
             new = self._write_folder(name, df, self._new_folder(name, run_id, stage))
             records.append((name, kept + new))
+        self.commits(refresh=True)
+        for name in [name for name, _ in records + added]:
+            if self._read_at.get(name, self._newest(name)) != self._newest(name):
+                raise StaleTable(name)
+        records += [(name, (self.paths(name) if self.exists(name) else []) + new) for name, new in added]
         self._commit(records, run_id, stage)

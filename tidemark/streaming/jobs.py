@@ -23,17 +23,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import alerts, merge, typing
-from tidemark.plans.jobs import raw_write_plan, merge_raw_batch
+from tidemark.plans.jobs import merge_raw_batch, of_fetchable, raw_write_plan, redo, unrecorded
 from tidemark.schemas import BRONZE, RESPONSES, SILVER
 from tidemark.session import new_warehouse
-from tidemark.sources import catalog as cat
 from tidemark.sources import responses as resp
 from tidemark.sources.tables import TableStore
 
 WINNERS = "bronze_winners"
+FILES_PER_BATCH = 1000
 
 
-def read_landing(spark: SparkSession, landing_dir: str, schema, files_per_batch: int | None = 1):
+def read_landing(spark: SparkSession, landing_dir: str, schema, files_per_batch: int | None = FILES_PER_BATCH):
     """A stream of Parquet files landing in ``landing_dir``, read with an explicit schema."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -70,9 +70,7 @@ def ingest_batch(store: TableStore, answers: DataFrame, batch_id: int, query_nam
     if _batch_done(store, run_id):
         return
     ts = _now()
-    fetchable = cat.normalize_catalog(store.read("series_catalog")).select("series_id")
-    answers = answers.join(fetchable, "series_id", "left_semi")
-    parsed = store.stage(resp.parse_answers(answers), run_id, "parsed")
+    parsed = store.stage(of_fetchable(resp.parse_answers(answers), store), run_id, "parsed")
     batch_best = store.stage(merge.bronze_winners(resp.usable_rows(parsed)), run_id, "batch")
     years = [r[0] for r in batch_best.select(F.year("ref_date")).distinct().collect()]
     state_write: dict = {}
@@ -90,10 +88,8 @@ def ingest_batch(store: TableStore, answers: DataFrame, batch_id: int, query_nam
         changed = batch_best
         state_write = {"overwrite": {WINNERS: batch_best}}
     raw = merge_raw_batch(store, run_id, "changed", changed, ts)
-    rejects = resp.rejected_rows(parsed)
-    if store.exists("payload_rejects"):
-        rejects = rejects.join(store.read("payload_rejects").select("request_seq", "pos"),
-                               ["request_seq", "pos"], "left_anti")
+    rejects = (unrecorded(store, "payload_rejects", resp.rejected_rows(parsed), ["request_seq", "pos"])
+               .withColumn("run_id", F.lit(run_id)))
     out = raw_write_plan(raw)
     for kind, tables in state_write.items():
         out.setdefault(kind, {}).update(tables)
@@ -106,7 +102,7 @@ def stream_ingest_bronze_to(store: TableStore, answers_stream: DataFrame, checkp
     """Start the continuous raw ingest of ``answers_stream`` into ``store``."""
     writer = (answers_stream.writeStream.queryName(query_name)
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: ingest_batch(store, df, bid, query_name)))
+              .foreachBatch(lambda df, bid: redo(store, lambda: ingest_batch(store, df, bid, query_name))))
     return _run(writer, trigger)
 
 
@@ -117,8 +113,9 @@ def typing_batch(store: TableStore, raw_rows: DataFrame, batch_id: int, query_na
     if _batch_done(store, run_id):
         return
     ts = _now()
-    pending = typing.pending_rows(raw_rows.dropDuplicates(merge.KEY), store.read("series_catalog"),
-                                  store.read("series_daily"))
+    raw_rows = raw_rows.dropDuplicates(merge.KEY)
+    years = [r[0] for r in raw_rows.select(F.year("ref_date")).distinct().collect() if r[0] is not None]
+    pending = typing.pending_rows(raw_rows, store.read("series_catalog"), store.read("series_daily", years))
     new_rows = merge.insert_new_silver(typing.to_silver_rows(pending), ts)
     store.write_stage(run_id, "typing", append={"series_daily": new_rows})
 
@@ -128,7 +125,7 @@ def stream_build_silver_to(store: TableStore, raw_stream: DataFrame, checkpoint:
     """Start the continuous typing of ``raw_stream`` into the store's typed table."""
     writer = (raw_stream.writeStream.queryName(query_name)
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: typing_batch(store, df, bid, query_name)))
+              .foreachBatch(lambda df, bid: redo(store, lambda: typing_batch(store, df, bid, query_name))))
     return _run(writer, trigger)
 
 
@@ -168,7 +165,7 @@ def stream_spike_alerts_to(store: TableStore, rows_stream: DataFrame, checkpoint
     """Start continuous spike alerts over ``rows_stream``."""
     writer = (rows_stream.writeStream.queryName(query_name)
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: spike_batch(store, df, bid, query_name)))
+              .foreachBatch(lambda df, bid: redo(store, lambda: spike_batch(store, df, bid, query_name))))
     return _run(writer, trigger)
 
 
@@ -217,7 +214,7 @@ def _store(spark, tables_dir, warehouse):
     return TableStore(spark, tables_dir, warehouse or new_warehouse(spark, "stream"))
 
 
-def stream_ingest_bronze(spark, landing_dir, tables_dir, warehouse=None, files_per_batch=1):
+def stream_ingest_bronze(spark, landing_dir, tables_dir, warehouse=None, files_per_batch=FILES_PER_BATCH):
     """Ingest answers landing in ``landing_dir`` into the raw table until caught up."""
     store = _store(spark, tables_dir, warehouse)
     stream = read_landing(spark, landing_dir, RESPONSES, files_per_batch)
@@ -225,7 +222,7 @@ def stream_ingest_bronze(spark, landing_dir, tables_dir, warehouse=None, files_p
     return store.read("series_raw")
 
 
-def stream_build_silver(spark, landing_dir, tables_dir, warehouse=None, files_per_batch=1):
+def stream_build_silver(spark, landing_dir, tables_dir, warehouse=None, files_per_batch=FILES_PER_BATCH):
     """Type raw rows landing in ``landing_dir`` into the typed table until caught up."""
     store = _store(spark, tables_dir, warehouse)
     stream = read_landing(spark, landing_dir, BRONZE, files_per_batch)
@@ -233,7 +230,7 @@ def stream_build_silver(spark, landing_dir, tables_dir, warehouse=None, files_pe
     return store.read("series_daily")
 
 
-def stream_spike_alerts(spark, landing_dir, tables_dir, warehouse=None, files_per_batch=1):
+def stream_spike_alerts(spark, landing_dir, tables_dir, warehouse=None, files_per_batch=FILES_PER_BATCH):
     """Spike events over typed rows landing in ``landing_dir``, exact after late rows."""
     store = _store(spark, tables_dir, warehouse)
     stream = read_landing(spark, landing_dir, SILVER, files_per_batch)
@@ -241,7 +238,7 @@ def stream_spike_alerts(spark, landing_dir, tables_dir, warehouse=None, files_pe
     return store.read(EVENTS)
 
 
-def stream_response_health(spark, landing_dir, tables_dir, warehouse=None, files_per_batch=1):
+def stream_response_health(spark, landing_dir, tables_dir, warehouse=None, files_per_batch=FILES_PER_BATCH):
     """Fetch-outcome counts over answers landing in ``landing_dir``."""
     store = _store(spark, tables_dir, warehouse)
     stream = read_landing(spark, landing_dir, RESPONSES, files_per_batch)
@@ -249,7 +246,7 @@ def stream_response_health(spark, landing_dir, tables_dir, warehouse=None, files
     return store.read("response_health")
 
 
-def stream_payload_rejects(spark, landing_dir, tables_dir, warehouse=None, files_per_batch=1):
+def stream_payload_rejects(spark, landing_dir, tables_dir, warehouse=None, files_per_batch=FILES_PER_BATCH):
     """Quarantine rows of answers landing in ``landing_dir``, appended as they arrive."""
     warehouse = warehouse or new_warehouse(spark, "stream")
     out = f"{warehouse}/payload_rejects_live"
