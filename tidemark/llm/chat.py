@@ -47,6 +47,10 @@ def part_tokens(part: Column) -> Column:
             .otherwise(F.lit(1)).cast("long"))
 
 
+def _present(parts: Column) -> Column:
+    return F.coalesce(parts, F.array().cast(f"array<{PART}>"))
+
+
 def visit(parts: Column) -> Column:
     """``body``: the escaped content with placeholders in order.
 
@@ -61,13 +65,13 @@ def visit(parts: Column) -> Column:
             .otherwise(F.struct(F.concat(state.done, escape(state.open), placeholder).alias("done"),
                                 F.lit("").alias("open")))
     start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
-    return F.aggregate(F.coalesce(parts, F.array().cast(f"array<{PART}>")), start, step,
+    return F.aggregate(_present(parts), start, step,
                        lambda state: F.concat(state.done, escape(state.open)))
 
 
 def attachments(parts: Column) -> Column:
     """Reference, kind and expanded tokens of every part that isn't a text, in order."""
-    return F.transform(F.filter(parts, lambda p: ~p.kind.eqNullSafe("text")), lambda p: F.struct(
+    return F.transform(F.filter(_present(parts), lambda p: ~p.kind.eqNullSafe("text")), lambda p: F.struct(
         p.kind.alias("kind"), p.ref.alias("ref"), part_tokens(p).alias("tokens")))
 
 
