@@ -26,7 +26,7 @@ from tidemark.session import ship_package
 CLASSES, OWN, SIZE = 64, 46, 16  # classes, words with a class of their own, vector size
 END, RARE = 0, CLASSES - 1  # classes of the end mark and of all words outside the table
 END_HASH = np.uint64(1)
-TABLE_WORDS = 1 << 18
+TABLE_WORDS = 1 << 16
 
 
 def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -107,11 +107,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     end = int(END_HASH)
     # The table holds a fixed number of words; all others are looked up by a join.
-    top = counts.where(F.col("word") != end).orderBy(F.desc("n_all"), "word").limit(TABLE_WORDS).collect()
-    top.sort(key=lambda r: (-r.n, r.word))
-    hashes = np.array([end, *(r.word for r in top)], np.int64).view(np.uint64)
+    top = counts.where(F.col("word") != end).orderBy(F.desc("n_all"), "word").limit(TABLE_WORDS).toArrow()
+    top = top.sort_by([("n", "descending"), ("word", "ascending")])
+    hashes = np.append(np.int64(end), top["word"].to_numpy()).view(np.uint64)
     ends = counts.where(F.col("word") == end).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    table_n = np.array([ends, *(r.n for r in top)], np.int64)
+    table_n = np.append(np.int64(ends), top["n"].to_numpy())
     table_class = np.concatenate(([END], classes_of(table_n[1:]))).astype(np.uint8)
     mass = np.bincount(table_class, table_n + 1.0, CLASSES)
     known = table_n > 0
@@ -155,8 +155,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(sums[cells])], ["cell", "n"])
 
     seen = (texts.where(~F.col("held_out")).select("classes").mapInArrow(triples, "cell long, n long")
-            .groupBy("cell").agg(F.sum("n").alias("n")).orderBy("cell").collect())
-    table = train(np.array([r.cell for r in seen], np.int64), np.array([r.n for r in seen], np.int64)).ravel()
+            .groupBy("cell").agg(F.sum("n").alias("n")).toArrow().sort_by("cell"))
+    table = train(seen["cell"].to_numpy(), seen["n"].to_numpy()).ravel()
     log_mass = np.log10(mass.clip(min=1.0))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
