@@ -17,7 +17,7 @@ JSON_COLUMNS = {"details", "payload_json", "raw"}
 def duck_tables(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in (set(TABLES) - {"bronze_winners", "payload_rejects"}):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     return con
 

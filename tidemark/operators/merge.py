@@ -2,8 +2,8 @@
 
 Each merge is one equi-join on the table key, choosing every column by a presence flag,
 never by ``coalesce(new, old)``, so a NULL in the batch replaces an old value where the
-rule says so. Batches are reduced to one row per key before the join with a hash
-aggregate, which combines map-side and so tolerates a hot series or date.
+rule says so. Batches are reduced to one row per key before the join with an aggregate
+that combines map-side and so tolerates a hot series or date.
 """
 
 from __future__ import annotations
