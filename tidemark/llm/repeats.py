@@ -78,24 +78,29 @@ def _cut(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
             np.repeat(np.arange(len(texts)), [len(f[0]) for f in found]))
 
 
-def _distinct(samples: np.ndarray, docs: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct samples in order, whether several documents have each, and where parts begin."""
+def _distinct(samples: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct samples in order, and whether several documents have each."""
     order = np.lexsort((docs, samples))
     samples, docs = samples[order], docs[order]
     first = np.flatnonzero(np.concatenate(([True], samples[1:] != samples[:-1])))[:len(samples)]
     last = np.append(first[1:], len(samples)) - 1 if len(first) else first
-    edges = np.array([i * 2**64 // parts for i in range(parts)], np.uint64)
-    return samples[first], docs[first] != docs[last], np.searchsorted(samples[first], edges)
+    return samples[first], docs[first] != docs[last]
 
 
 def _sample(table: pa.Table) -> pa.Table:
-    """A batch's distinct samples, split by the part that counts them."""
+    """A batch's distinct samples, split by the part that counts them.
+
+    Parts are ranges of samples in ascending order. A part without samples gets no row, so
+    the rows of a batch never outnumber its samples, however many parts there are.
+    """
     batch, parts = table["batch"][0].as_py(), table["parts"][0].as_py()
     _, texts, docs = _documents(table)
     samples, _, _, row = _cut(texts)
-    keys, many, edges = _distinct(samples, docs[row], parts)
-    split = lambda x: pa.array([piece.tobytes() for piece in np.split(x, edges[1:])], pa.binary())
-    return pa.table({"part": np.arange(parts), "batch": np.full(parts, batch), "keys": split(keys), "many": split(many)})
+    keys, many = _distinct(samples, docs[row])
+    part, first = np.unique((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), return_index=True)
+    split = lambda x: pa.array([piece.tobytes() for piece in np.split(x, first)[1:]], pa.binary())
+    return pa.table({"part": part.astype(np.int64), "batch": np.full(len(part), batch),
+                     "keys": split(keys), "many": split(many)})
 
 
 def _shared(table: pa.Table) -> pa.Table:
@@ -117,7 +122,7 @@ def _send(table: pa.Table, answers: pa.Table) -> pa.Table:
     batch, parts = table["batch"][0].as_py(), table["parts"][0].as_py()
     _, texts, docs = _documents(table)
     samples, starts, ends, row = _cut(texts)
-    keys, _, _ = _distinct(samples, docs[row], parts)
+    keys, _ = _distinct(samples, docs[row])
     hits = keys[np.frombuffer(b"".join(answers.sort_by("part")["shared"].to_pylist()), bool)]
     mine = np.flatnonzero(hits[np.searchsorted(hits, samples).clip(max=len(hits) - 1)] == samples) \
         if len(hits) else np.zeros(0, np.int64)
