@@ -24,6 +24,7 @@ from tidemark.session import ship_package
 SHINGLE, SIMILARITY = 5, 75  # words, percent
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
+ORDERS = 16  # ways to choose centres after the first round
 _BIN_BITS = np.uint64(64 - BINS.bit_length() + 1)
 _EDGES = np.arange(BINS, dtype=np.uint64) << _BIN_BITS
 _PROBES = (mix(np.arange(1, 4096 * BINS + 1, dtype=np.uint64)) % np.uint64(BINS)).astype(np.int64).reshape(-1, BINS)
@@ -96,7 +97,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     A component's id is the smallest ``doc_id`` reachable over links; that document is kept.
     Texts without words, nulls included, are linked with nothing. Buckets that still hold
-    several components get new centres until a round finds no further link.
+    several components get new centres until a round finds no further link. In the first round
+    all buckets choose centres alike, which gives few distinct pairs and settles most groups.
+    Later ones choose in ``ORDERS`` ways, so texts that share many buckets meet many centres.
     """
     ship_package(docs.sparkSession)
     sketched = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -113,17 +116,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         placed = (buckets.join(labels, "node", "left") if labels is not None
                   else buckets.withColumn("component", F.lit(None).cast("long")))
         placed = placed.withColumn("component", F.coalesce("component", "node"))
+        order = F.pmod("bucket", F.lit(ORDERS if rounds else 1))
         centres = placed.groupBy("bucket").agg(
-            F.min(F.struct(F.xxhash64("node", F.lit(rounds)).alias("r"), "node", "component")).alias("centre"),
+            F.min(F.struct(F.xxhash64("node", order, F.lit(rounds)).alias("r"), "node", "component")).alias("centre"),
             F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         pairs = (placed.join(centres, "bucket").where("component <> centre.component")
                  .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
                  .distinct())
         found = saved(_confirmed(pairs, nodes, docs), "links")
-        if found.isEmpty():
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            labels = saved(components(links), "labels")
+        elif rounds:
             break
-        links = found if links is None else links.unionByName(found)
-        labels, rounds = saved(components(links), "labels"), rounds + 1
+        rounds += 1
     named = nodes.select(*same, "node")
     if labels is not None:
         named = named.join(labels, "node", "left").withColumn("node", F.coalesce("component", "node"))
