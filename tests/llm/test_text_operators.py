@@ -164,6 +164,13 @@ def test_repeated_passages_match_brute_force(docs, empty):
     assert repeats.without_repeats(empty).count() == 0
 
 
+def test_texts_below_the_match_length_stay_whole(spark):
+    docs = spark.createDataFrame([(1, "the same words"), (2, "the same words"), (3, None)], "doc_id long, text string")
+    rows = repeats.without_repeats(docs).select("row.doc_id", "kept", "n_spans").collect()
+    assert sorted((r.doc_id, bytes(r.kept), r.n_spans) for r in rows) == \
+        [(1, b"the same words", 0), (2, b"the same words", 0), (3, b"", 0)]
+
+
 def test_mix_meets_its_targets(docs, empty):
     sized = docs.withColumn("size", mixing.word_count(F.col("text")))
     rows = mixing.mix(sized).collect()
