@@ -126,5 +126,6 @@ def mixed_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = F.try_element_at("positions", F.lit(1))
     return (mix(sized).select("doc_id", "size", "source_size", "target", "taken", "positions")
             .withColumn("first_position", first)
-            .repartitionByRange(F.asc_nulls_last("first_position"))
+            # Documents that aren't taken have no position; their ids spread them over many tasks.
+            .repartitionByRange(F.asc_nulls_last("first_position"), F.col("doc_id"))
             .sortWithinPartitions(F.asc_nulls_last("first_position")))
