@@ -12,23 +12,25 @@ def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) for the nodes of ``edges``.
 
     ``edges`` has ``a`` and ``b``. In each pass every node moves to its neighbour of lowest
-    rank, if that is lower than its own, and the edges between moved nodes go on. Ranks are
-    drawn anew every second pass, so chains and stars both shrink in a few passes.
+    rank, if that is lower than its own, and the edges between moved nodes go on. Nodes with
+    more neighbours rank lower, so a star shrinks to its centre in one pass; ties are drawn
+    anew in every pass, which halves chains.
     """
     left = edges.select("a", "b").where("a <> b").distinct()
-    homes, passes = None, 0
-    while True:
-        rank = lambda c: F.struct(F.xxhash64(F.col(c), F.lit(passes // 2)).alias("r"), F.col(c).alias("n"))
+    passes: list[DataFrame] = []
+    while not passes or not left.isEmpty():
         both = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        moves = saved(both.groupBy("a").agg(F.min(rank("b")).alias("low"))
-                      .select(F.col("a").alias("node"), F.least("low", rank("a"))["n"].alias("home")), "moves")
-        homes = moves if homes is None else saved(
-            homes.join(moves.select(F.col("node").alias("home"), F.col("home").alias("next")), "home", "left")
-            .select("node", F.coalesce("next", "home").alias("home")), "homes")
+        rank = F.struct((-F.count("*")).alias("degree"), F.xxhash64("a", F.lit(len(passes))).alias("draw"), F.col("a").alias("n"))
+        ranks = both.groupBy("a").agg(rank.alias("rank"))
+        lowest = both.join(ranks.select(F.col("a").alias("b"), "rank"), "b").select("a", "rank").unionByName(ranks)
+        moves = saved(lowest.groupBy(F.col("a").alias("node")).agg(F.min("rank")["n"].alias("home")), "moves")
         to = lambda c: moves.select(F.col("node").alias(c), F.col("home").alias(f"{c}2"))
         left = saved(left.join(to("a"), "a").join(to("b"), "b").where("a2 <> b2")
                      .select(F.least("a2", "b2").alias("a"), F.greatest("a2", "b2").alias("b")).distinct(), "edges")
-        passes += 1
-        if left.isEmpty():
-            names = homes.groupBy("home").agg(F.min("node").alias("component"))
-            return homes.join(names, "home").select("node", "component")
+        passes.append(moves)
+    homes = passes[0]
+    for moves in passes[1:]:
+        homes = (homes.join(moves.select(F.col("node").alias("home"), F.col("home").alias("next")), "home", "left")
+                 .select("node", F.coalesce("next", "home").alias("home")))
+    names = homes.groupBy("home").agg(F.min("node").alias("component"))
+    return homes.join(names, "home").select("node", "component")

@@ -2,7 +2,7 @@
 
 One permutation fills all bins of a document's sketch at once; an empty bin borrows from a
 bin that its own random sequence points to. Bands of the sketch form buckets. Every member of
-a bucket is compared with one centre only, so the number of pairs grows with the members and
+a bucket is compared with a few centres only, so the number of pairs grows with the members and
 not with their square. Texts with equal sets are one node from the start.
 """
 
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
@@ -24,7 +24,7 @@ from tidemark.session import ship_package
 SHINGLE, SIMILARITY = 5, 75  # words, percent
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
-ORDERS = 16  # ways to choose centres after the first round
+CENTRES = 16  # members of a bucket that all others are compared with, after the first round
 _BIN_BITS = np.uint64(64 - BINS.bit_length() + 1)
 _EDGES = np.arange(BINS, dtype=np.uint64) << _BIN_BITS
 _PROBES = (mix(np.arange(1, 4096 * BINS + 1, dtype=np.uint64)) % np.uint64(BINS)).astype(np.int64).reshape(-1, BINS)
@@ -92,14 +92,38 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame
             .where(100 * both >= SIMILARITY * (F.col("n_a") + F.col("n_b") - both)).select("a", "b"))
 
 
+def _candidates(buckets: DataFrame, labels: DataFrame | None, rounds: int) -> DataFrame:
+    """Distinct pairs (a, b) of a bucket's members and its centres, of different components.
+
+    The first round has one centre a bucket, chosen alike in all buckets, which gives few
+    distinct pairs and settles most groups. Later rounds have ``CENTRES``, those of the
+    smallest components first. That compares all members of a bucket of up to ``CENTRES``, so
+    only larger buckets go on to the rounds after it.
+    """
+    if labels is None:
+        placed = buckets.select("bucket", "node", F.col("node").alias("component"), F.lit(1).alias("size"))
+    else:
+        sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+        placed = buckets.join(labels.join(sizes, "component"), "node", "left").select(
+            "bucket", "node", F.coalesce("component", "node").alias("component"), F.coalesce("size", F.lit(1)).alias("size"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                         F.count("*").alias("members")).where("low < high")
+    if rounds > 1:
+        mixed = mixed.where(F.col("members") > CENTRES)
+    placed = placed.join(mixed.select("bucket"), "bucket")
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("size", F.xxhash64("node", F.lit(rounds)), "node"))
+    centres = placed.withColumn("place", place).where(F.col("place") <= (CENTRES if rounds else 1)).select(
+        "bucket", F.col("node").alias("centre"), F.col("component").alias("home"))
+    return (placed.join(centres, "bucket").where("component <> home")
+            .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
     A component's id is the smallest ``doc_id`` reachable over links; that document is kept.
     Texts without words, nulls included, are linked with nothing. Buckets that still hold
-    several components get new centres until a round finds no further link. In the first round
-    all buckets choose centres alike, which gives few distinct pairs and settles most groups.
-    Later ones choose in ``ORDERS`` ways, so texts that share many buckets meet many centres.
+    several components get new centres until a round finds no further link.
     """
     ship_package(docs.sparkSession)
     sketched = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -113,17 +137,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     buckets = saved(members.join(shared, "bucket"), "buckets")
     links, labels, rounds = None, None, 0
     while True:
-        placed = (buckets.join(labels, "node", "left") if labels is not None
-                  else buckets.withColumn("component", F.lit(None).cast("long")))
-        placed = placed.withColumn("component", F.coalesce("component", "node"))
-        order = F.pmod("bucket", F.lit(ORDERS if rounds else 1))
-        centres = placed.groupBy("bucket").agg(
-            F.min(F.struct(F.xxhash64("node", order, F.lit(rounds)).alias("r"), "node", "component")).alias("centre"),
-            F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        pairs = (placed.join(centres, "bucket").where("component <> centre.component")
-                 .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
-                 .distinct())
-        found = saved(_confirmed(pairs, nodes, docs), "links")
+        found = saved(_confirmed(_candidates(buckets, labels, rounds), nodes, docs), "links")
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             labels = saved(components(links), "labels")
