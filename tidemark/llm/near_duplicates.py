@@ -24,7 +24,7 @@ from tidemark.session import ship_package
 SHINGLE, SIMILARITY = 5, 75  # words, percent
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
-CENTRES = 16  # members of a bucket that all others are compared with, after the first round
+FIRST_CENTRES, CENTRES = 4, 16  # members of a bucket that all others are compared with
 _BIN_BITS = np.uint64(64 - BINS.bit_length() + 1)
 _EDGES = np.arange(BINS, dtype=np.uint64) << _BIN_BITS
 _PROBES = (mix(np.arange(1, 4096 * BINS + 1, dtype=np.uint64)) % np.uint64(BINS)).astype(np.int64).reshape(-1, BINS)
@@ -92,27 +92,23 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame
             .where(100 * both >= SIMILARITY * (F.col("n_a") + F.col("n_b") - both)).select("a", "b"))
 
 
-def _candidates(buckets: DataFrame, labels: DataFrame | None, rounds: int) -> DataFrame:
+def _candidates(buckets: DataFrame, labels: DataFrame, rounds: int) -> DataFrame:
     """Distinct pairs (a, b) of a bucket's members and its centres, of different components.
 
-    The first round has one centre a bucket, chosen alike in all buckets, which gives few
-    distinct pairs and settles most groups. Later rounds have ``CENTRES``, those of the
+    The first round has ``FIRST_CENTRES`` a bucket, chosen alike in all buckets, which gives
+    few distinct pairs and settles most groups. Later rounds have ``CENTRES``, those of the
     smallest components first. That compares all members of a bucket of up to ``CENTRES``, so
     only larger buckets go on to the rounds after it.
     """
-    if labels is None:
-        placed = buckets.select("bucket", "node", F.col("node").alias("component"), F.lit(1).alias("size"))
-    else:
-        sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
-        placed = buckets.join(labels.join(sizes, "component"), "node", "left").select(
-            "bucket", "node", F.coalesce("component", "node").alias("component"), F.coalesce("size", F.lit(1)).alias("size"))
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    placed = buckets.join(labels.join(sizes, "component"), "node")
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                          F.count("*").alias("members")).where("low < high")
     if rounds > 1:
         mixed = mixed.where(F.col("members") > CENTRES)
     placed = placed.join(mixed.select("bucket"), "bucket")
     place = F.row_number().over(Window.partitionBy("bucket").orderBy("size", F.xxhash64("node", F.lit(rounds)), "node"))
-    centres = placed.withColumn("place", place).where(F.col("place") <= (CENTRES if rounds else 1)).select(
+    centres = placed.withColumn("place", place).where(F.col("place") <= (CENTRES if rounds else FIRST_CENTRES)).select(
         "bucket", F.col("node").alias("centre"), F.col("component").alias("home"))
     return (placed.join(centres, "bucket").where("component <> home")
             .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
@@ -135,18 +131,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
     buckets = saved(members.join(shared, "bucket"), "buckets")
-    links, labels, rounds = None, None, 0
+    labels, rounds = nodes.select("node", F.col("node").alias("component")), 0
+    home = lambda c: labels.select(F.col("node").alias(c), F.col("component").alias(f"home_{c}"))
     while True:
-        found = saved(_confirmed(_candidates(buckets, labels, rounds), nodes, docs), "links")
-        if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            labels = saved(components(links), "labels")
+        links = saved(_confirmed(_candidates(buckets, labels, rounds), nodes, docs), "links")
+        if not links.isEmpty():
+            joined = components(links.join(home("a"), "a").join(home("b"), "b")
+                                .select(F.col("home_a").alias("a"), F.col("home_b").alias("b")))
+            joined = joined.select(F.col("node").alias("component"), F.col("component").alias("joined"))
+            labels = saved(labels.join(joined, "component", "left")
+                           .select("node", F.coalesce("joined", "component").alias("component")), "labels")
         elif rounds:
             break
         rounds += 1
-    named = nodes.select(*same, "node")
-    if labels is not None:
-        named = named.join(labels, "node", "left").withColumn("node", F.coalesce("component", "node"))
+    named = nodes.select(*same, "node").join(labels, "node").withColumn("node", F.col("component"))
     return (sketched.select("doc_id", *same).join(named.select(*same, F.col("node").alias("found")), same, "left")
             .select("doc_id", "n_shingles", F.coalesce("found", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
