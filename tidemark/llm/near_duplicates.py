@@ -24,7 +24,7 @@ from tidemark.session import ship_package
 SHINGLE, SIMILARITY = 5, 75  # words, percent
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
-FIRST_CENTRES, CENTRES = 4, 16  # members of a bucket that all others are compared with
+FIRST_CENTRES, CENTRES = 4, 4  # members of a bucket that all others are compared with
 _BIN_BITS = np.uint64(64 - BINS.bit_length() + 1)
 _EDGES = np.arange(BINS, dtype=np.uint64) << _BIN_BITS
 _PROBES = (mix(np.arange(1, 4096 * BINS + 1, dtype=np.uint64)) % np.uint64(BINS)).astype(np.int64).reshape(-1, BINS)
