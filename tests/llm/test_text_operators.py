@@ -136,6 +136,16 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_copies_among_texts_of_one_template(spark):
+    # Made-up texts: any two share 100 of 136 shingles, just too few; each copy shares two more with its original.
+    shared = " ".join(f"t{i}" for i in range(104))
+    own = lambda i, n=18: [f"w{i}x{j}" for j in range(n)]
+    texts = {i: " ".join([shared, *own(i)]) for i in range(1500)}
+    texts |= {1500 + i: " ".join([shared, *own(i, 2), *own(1500 + i, 16)]) for i in range(12)}
+    rows = near_duplicates.near_duplicates(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i % 1500 for i in texts}
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(10, 60)] + [(200, 201), (201, 201)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}

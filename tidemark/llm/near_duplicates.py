@@ -2,8 +2,9 @@
 
 One permutation fills all bins of a document's sketch at once; an empty bin borrows from a
 bin that its own random sequence points to. Bands of the sketch form buckets. Every member of
-a bucket is compared with a few centres only, so the number of pairs grows with the members and
-not with their square. Texts with equal sets are one node from the start.
+a bucket is first compared with a few centres only, so the number of pairs grows with the members
+and not with their square. Where a bucket then still holds several components, an exact join on
+the rarest shingles finds the links between them. Texts with equal sets are one node from the start.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from tidemark.session import ship_package
 SHINGLE, SIMILARITY = 5, 75  # words, percent
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
-FIRST_CENTRES, CENTRES = 4, 4  # members of a bucket that all others are compared with
+CENTRES = 4  # members of a bucket that all others are compared with
 _BIN_BITS = np.uint64(64 - BINS.bit_length() + 1)
 _EDGES = np.arange(BINS, dtype=np.uint64) << _BIN_BITS
 _PROBES = (mix(np.arange(1, 4096 * BINS + 1, dtype=np.uint64)) % np.uint64(BINS)).astype(np.int64).reshape(-1, BINS)
@@ -72,6 +73,13 @@ def _equal_bins(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((rows[0] == rows[1]).sum(1).astype(np.int32))
 
 
+def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``node`` and ``shingles`` of the nodes in ``wanted``."""
+    return (docs.where("text is not null").select(F.col("doc_id").cast("long"), "text")
+            .join(wanted.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")
+            .mapInArrow(_sets, "node long, shingles array<long>").dropDuplicates(["node"]))
+
+
 def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """Those ``pairs`` (a, b) whose full shingle sets are similar enough.
 
@@ -83,43 +91,78 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame
     likely = saved(pairs.join(side("a"), "a").join(side("b"), "b")
                    .where(100 * F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b"))
                    .where(F.pandas_udf(_equal_bins, "int")("sketch_a", "sketch_b") >= BINS // 2).select("a", "b", "n_a", "n_b"), "likely")
-    wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    sets = saved(docs.where("text is not null").select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-                 .mapInArrow(_sets, "node long, shingles array<long>").dropDuplicates(["node"]), "sets")
+    wanted = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
+    sets = saved(_full_sets(docs, wanted), "sets")
     full = lambda c: sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}"))
     both = F.size(F.array_intersect("set_a", "set_b"))
     return (likely.join(full("a"), "a").join(full("b"), "b")
             .where(100 * both >= SIMILARITY * (F.col("n_a") + F.col("n_b") - both)).select("a", "b"))
 
 
-def _candidates(buckets: DataFrame, labels: DataFrame, rounds: int) -> DataFrame:
-    """Distinct pairs (a, b) of a bucket's members and its centres, of different components.
+def _near_centres(buckets: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of a bucket's members and its centres.
 
-    The first round has ``FIRST_CENTRES`` a bucket, chosen alike in all buckets, which gives
-    few distinct pairs and settles most groups. Later rounds have ``CENTRES``, those of the
-    smallest components first. That compares all members of a bucket of up to ``CENTRES``, so
-    only larger buckets go on to the rounds after it.
+    Centres are chosen alike in all buckets, which gives few distinct pairs and settles most
+    groups. All members of a bucket of up to ``CENTRES`` are compared.
     """
-    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
-    placed = buckets.join(labels.join(sizes, "component"), "node")
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                         F.count("*").alias("members")).where("low < high")
-    if rounds > 1:
-        mixed = mixed.where(F.col("members") > CENTRES)
-    placed = placed.join(mixed.select("bucket"), "bucket")
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("size", F.xxhash64("node", F.lit(rounds)), "node"))
-    centres = placed.withColumn("place", place).where(F.col("place") <= (CENTRES if rounds else FIRST_CENTRES)).select(
-        "bucket", F.col("node").alias("centre"), F.col("component").alias("home"))
-    return (placed.join(centres, "bucket").where("component <> home")
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("node"), "node"))
+    centres = buckets.withColumn("place", place).where(F.col("place") <= CENTRES).select(
+        "bucket", F.col("node").alias("centre"))
+    return (buckets.join(centres, "bucket").where("node <> centre")
             .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
 
 
+def _across_components(buckets: DataFrame, labels: DataFrame, docs: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of different components that hold every link still missing.
+
+    Taken are the members of larger buckets that hold several components. With the shingles of
+    each set in one order, rarest first, two similar sets share one among their first few, and
+    what follows the first shared one must be long enough for a link. For each shingle, members of
+    its most frequent component are paired only with those of others.
+    """
+    placed = buckets.join(labels, "node")
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                         F.count("*").alias("members")).where((F.col("members") > CENTRES) & F.expr("low < high"))
+    left = saved(placed.join(mixed, "bucket", "left_semi").select("node", "component").distinct(), "unsettled")
+    held = saved(_full_sets(docs, left.select("node")).join(left, "node"), "unsettled-sets").select(
+        "node", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    most = F.max(F.struct("count", "component"))["component"]
+    shared = (held.groupBy("shingle", "component").count().groupBy("shingle")
+              .agg(F.sum("count").alias("times"), most.alias("main"), (F.count("*") > 1).alias("several"))
+              .where("times > 1"))
+    # Shingles of one set only come first in the order; they take places but match nothing.
+    own = Window.partitionBy("node")
+    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("times", "shingle"))
+    first = saved(held.join(shared, "shingle").withColumn("place", place)
+                  .where((F.col("place") - 1) * 100 <= F.col("n") * (100 - SIMILARITY)).where("several")
+                  .select("shingle", "node", "component", "n", "place", (F.col("component") == F.col("main")).alias("in_main")),
+                  "rarest")
+    side = lambda c: first.select("shingle", *(F.col(x).alias(f"{x}_{c}") for x in first.columns[1:]))
+    smaller = side("a").where((F.col("place_a") - 1) * (100 + SIMILARITY) <= F.col("n_a") * (100 - SIMILARITY))
+    rest = 1 + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    pairs = [x.join(y, "shingle").where("component_a <> component_b and (n_a < n_b or n_a = n_b and node_a < node_b)")
+             .where(100 * F.col("n_a") >= SIMILARITY * F.col("n_b"))
+             .where((100 + SIMILARITY) * rest >= SIMILARITY * (F.col("n_a") + F.col("n_b")))
+             for x, y in ((smaller.where("not in_main_a"), side("b")),
+                          (smaller.where("in_main_a"), side("b").where("not in_main_b")))]
+    return pairs[0].union(pairs[1]).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
+def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` after ``links`` have joined components."""
+    home = lambda c: labels.select(F.col("node").alias(c), F.col("component").alias(f"home_{c}"))
+    joined = components(links.join(home("a"), "a").join(home("b"), "b")
+                        .select(F.col("home_a").alias("a"), F.col("home_b").alias("b")))
+    joined = joined.select(F.col("node").alias("component"), F.col("component").alias("joined"))
+    return saved(labels.join(joined, "component", "left")
+                 .select("node", F.coalesce("joined", "component").alias("component")), "labels")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
     A component's id is the smallest ``doc_id`` reachable over links; that document is kept.
-    Texts without words, nulls included, are linked with nothing. Buckets that still hold
-    several components get new centres until a round finds no further link.
+    Texts without words, nulls included, are linked with nothing.
     """
     ship_package(docs.sparkSession)
     sketched = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -131,19 +174,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
     buckets = saved(members.join(shared, "bucket"), "buckets")
-    labels, rounds = nodes.select("node", F.col("node").alias("component")), 0
-    home = lambda c: labels.select(F.col("node").alias(c), F.col("component").alias(f"home_{c}"))
-    while True:
-        links = saved(_confirmed(_candidates(buckets, labels, rounds), nodes, docs), "links")
-        if not links.isEmpty():
-            joined = components(links.join(home("a"), "a").join(home("b"), "b")
-                                .select(F.col("home_a").alias("a"), F.col("home_b").alias("b")))
-            joined = joined.select(F.col("node").alias("component"), F.col("component").alias("joined"))
-            labels = saved(labels.join(joined, "component", "left")
-                           .select("node", F.coalesce("joined", "component").alias("component")), "labels")
-        elif rounds:
-            break
-        rounds += 1
+    labels = nodes.select("node", F.col("node").alias("component"))
+    labels = _joined(labels, saved(_confirmed(_near_centres(buckets), nodes, docs), "links"))
+    labels = _joined(labels, saved(_confirmed(_across_components(buckets, labels, docs), nodes, docs), "links"))
     named = nodes.select(*same, "node").join(labels, "node").withColumn("node", F.col("component"))
     return (sketched.select("doc_id", *same).join(named.select(*same, F.col("node").alias("found")), same, "left")
             .select("doc_id", "n_shingles", F.coalesce("found", "doc_id").alias("component_id"))
