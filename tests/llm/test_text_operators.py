@@ -57,6 +57,15 @@ def test_token_ids_equal_the_librarys(name):
     assert tokens.text_encoder(path).encode(texts) == expected
 
 
+def test_control_characters_keep_their_ids():
+    from tokenizers import Tokenizer
+    path = tokens.tokenizer_path("word_bpe_49k.json")
+    texts = [f"ab{chr(c)}cd {chr(c)} ef" for c in [*range(1, 33), *range(127, 161), 0x2028, 0x3000]]
+    library = Tokenizer.from_file(path)
+    expected = [array("I", library.encode(t, add_special_tokens=False).ids).tobytes() for t in texts]
+    assert tokens.text_encoder(path).encode(texts) == expected
+
+
 def test_packing_places_every_token_once(docs, empty):
     path = tokens.tokenizer_path("byte_bpe_50k.json")
     rows = packing.pack_documents(docs, path, capacity=64).collect()

@@ -14,6 +14,7 @@ from pathlib import Path
 # The published split pattern of byte-level BPE vocabularies.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 MARKS = re.compile(r"((?:[^\s\w]|_)+)")
+SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to Python, but not to the tokenizers
 CACHED_WORDS = 600_000
 
 
@@ -49,7 +50,7 @@ class WordTokenizer:
 
     Encodes each distinct word once and joins the ids, which equal those of the whole text.
     The memory of words is cleared when it is full. Texts whose words can't be told apart by
-    white space and marks alone (apostrophes, decomposed letters, ...) are cut at spaces only.
+    white space and marks alone (apostrophes, separator controls, ...) are cut at spaces only.
     """
 
     def __init__(self, path: str):
@@ -76,7 +77,8 @@ class WordTokenizer:
 
     @staticmethod
     def _split(text: str) -> list[str]:
-        if "'" in text or "<|" in text or "Σ" in text or not unicodedata.is_normalized("NFC", text):
+        if ("'" in text or "<|" in text or "Σ" in text or any(map(text.__contains__, SEPARATORS))
+                or not unicodedata.is_normalized("NFC", text)):
             return text.split(" ")
         return MARKS.sub(r" \1 ", text.lower()).split()
 
