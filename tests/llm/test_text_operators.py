@@ -8,6 +8,8 @@ from array import array
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -183,6 +185,31 @@ def test_repeated_passages_match_brute_force(docs, empty):
     assert repeats.without_repeats(empty).count() == 0
 
 
+def test_a_common_passage_is_compared_in_many_parts():
+    # Made-up texts around one passage.
+    draw = random.Random(8)
+    text = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    passage, n, parts = text(300), 2000, 16
+    texts = [text(100) + passage + text(100) for _ in range(n)]
+    batches = [pa.table({"batch": [i] * (n // 2), "parts": [parts] * (n // 2), "doc": range(i, n, 2),
+                         "text": texts[i::2], "row": range(i, n, 2)}) for i in (0, 1)]
+    shared = repeats._shared(pa.concat_tables(map(repeats._sample, batches)))
+    sent = pa.concat_tables(repeats._send(b, shared.filter(pc.equal(shared["batch"], i))) for i, b in enumerate(batches))
+    tasks = [sent.filter(pc.equal(sent["part"], i)) for i in range(parts)]
+    sizes = [sum(map(len, t["texts"].to_pylist())) for t in tasks]
+    assert max(sizes) < 2 * sum(sizes) / parts
+    found = pa.concat_tables(map(repeats._compare, tasks))
+    kept = {r["row"]: r["kept"] for i, b in enumerate(batches)
+            for r in repeats._remove(b, found.filter(pc.equal(found["batch"], i))).to_pylist()}
+    first = {}
+    for i, one in enumerate(texts):
+        gone = np.zeros(len(one), bool)
+        for j in range(len(one) - 49):
+            if first.setdefault(one[j:j + 50], i) < i:
+                gone[j:j + 50] = True
+        assert kept[i] == bytes(np.frombuffer(one.encode(), np.uint8)[~gone])
+
+
 def test_texts_below_the_match_length_stay_whole(spark):
     docs = spark.createDataFrame([(1, "the same words"), (2, "the same words"), (3, None)], "doc_id long, text string")
     rows = repeats.without_repeats(docs).select("row.doc_id", "kept", "n_spans").collect()

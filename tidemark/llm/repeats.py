@@ -7,11 +7,15 @@ document has are dropped, and the fragments of each shared sample meet in one ta
 suffix array brings equal strings together, whatever fragments they come from.
 
 Documents are handled in batches. A batch sends each distinct fragment once, for the first of
-its documents that has it, so a passage found everywhere costs one row a batch.
+its documents that has it, so a passage found everywhere costs one row a batch. Where a common
+passage begins or ends, nearly every document has a fragment of its own. Fragments of such a
+sample are sent as single strings of ``MATCH`` bytes, which a hash spreads over all tasks.
 """
 
 from __future__ import annotations
 
+from zlib import crc32
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +28,7 @@ from tidemark.session import ship_package
 
 MATCH, GRAM = 50, 20  # bytes of a match, bytes of a sampled gram
 BATCH_CHARS = 1 << 23
+COMMON = 1 << 14  # strings of a sample from which they are spread over all tasks
 _RANDOM = np.random.default_rng(7)
 _BYTES = _RANDOM.integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -95,42 +100,63 @@ def _sample(table: pa.Table) -> pa.Table:
     """
     batch, parts = table["batch"][0].as_py(), table["parts"][0].as_py()
     _, texts, docs = _documents(table)
-    samples, _, _, row = _cut(texts)
+    samples, starts, ends, row = _cut(texts)
     keys, many = _distinct(samples, docs[row])
+    strings = np.bincount(np.searchsorted(keys, samples), ends - starts - MATCH + 1, len(keys)).clip(max=COMMON)
     part, first = np.unique((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), return_index=True)
     split = lambda x: pa.array([piece.tobytes() for piece in np.split(x, first)[1:]], pa.binary())
     return pa.table({"part": part.astype(np.int64), "batch": np.full(len(part), batch),
-                     "keys": split(keys), "many": split(many)})
+                     "keys": split(keys), "many": split(many), "strings": split(strings.astype(np.uint16))})
 
 
 def _shared(table: pa.Table) -> pa.Table:
-    """For each batch's samples, in their order, whether another document has them."""
+    """For each batch's samples, in their order: 0 if no other document has them, 2 if they have
+    ``COMMON`` strings or more, else 1."""
     keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
     many = np.frombuffer(b"".join(table["many"].to_pylist()), bool)
     _, at, times = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+    strings = np.frombuffer(b"".join(table["strings"].to_pylist()), np.uint16)
     hit = (times > 1) | (np.bincount(at, many, len(times)) > 0)
-    flags = np.split(hit[at], np.cumsum([len(k) for k in keys])[:-1])
+    kind = (hit * np.where(np.bincount(at, strings, len(times)) >= COMMON, 2, 1)).astype(np.uint8)
+    flags = np.split(kind[at], np.cumsum([len(k) for k in keys])[:-1])
     return pa.table({"part": table["part"], "batch": table["batch"],
                      "shared": pa.array([f.tobytes() for f in flags], pa.binary())})
 
 
 def _send(table: pa.Table, answers: pa.Table) -> pa.Table:
     """The batch's fragments of shared samples, each distinct text once per document that is
-    the first of the batch to have it; later documents have it whole."""
+    the first of the batch to have it; later documents have it whole. Fragments of common samples
+    are sent string by string."""
     if not len(table):
         return SENT.empty_table()
     batch, parts = table["batch"][0].as_py(), table["parts"][0].as_py()
     _, texts, docs = _documents(table)
     samples, starts, ends, row = _cut(texts)
     keys, _ = _distinct(samples, docs[row])
-    hits = keys[np.frombuffer(b"".join(answers.sort_by("part")["shared"].to_pylist()), bool)]
+    kinds = np.frombuffer(b"".join(answers.sort_by("part")["shared"].to_pylist()), np.uint8)
+    hits, common = keys[kinds > 0], np.isin(samples, keys[kinds == 2])
     mine = np.flatnonzero(hits[np.searchsorted(hits, samples).clip(max=len(hits) - 1)] == samples) \
         if len(hits) else np.zeros(0, np.int64)
     owner: dict[bytes, int] = {}
     sent: dict[int, list[tuple]] = {}
     to = (samples[mine] % np.uint64(parts)).tolist()
-    for part, r, a, b in zip(to, row[mine].tolist(), starts[mine].tolist(), ends[mine].tolist()):
+    for part, r, a, b, spread in zip(to, row[mine].tolist(), starts[mine].tolist(), ends[mine].tolist(),
+                                     common[mine].tolist()):
         text, doc = texts[r][a:b], int(docs[r])
+        if spread:
+            known = None  # the run of strings that earlier documents of the batch have
+            for at in range(a, b - MATCH + 1):
+                text = texts[r][at:at + MATCH]
+                if owner.setdefault(text, doc) < doc:
+                    known = (known[0] if known else at, at + MATCH)
+                    continue
+                sent.setdefault(crc32(text) % parts, []).append((r, at, at + MATCH, doc, False, text))
+                if known:
+                    sent.setdefault(r % parts, []).append((r, *known, doc, True, b""))
+                    known = None
+            if known:
+                sent.setdefault(r % parts, []).append((r, *known, doc, True, b""))
+            continue
         whole = owner.setdefault(text, doc) < doc
         sent.setdefault(part, []).append((r, a, b, doc, whole, b"" if whole else text))
     return pa.Table.from_pylist([
@@ -256,7 +282,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                           F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"),
                           F.col("text").cast("string").alias("text"), F.struct(*others).alias("row"))
     grouped = batches.groupBy("batch")
-    answers = (grouped.applyInArrow(_sample, "part long, batch long, keys binary, many binary")
+    answers = (grouped.applyInArrow(_sample, "part long, batch long, keys binary, many binary, strings binary")
                .groupBy("part").applyInArrow(_shared, "part long, batch long, shared binary"))
     found = (grouped.cogroup(answers.groupBy("batch")).applyInArrow(_send, SENT_DDL)
              .groupBy("part").applyInArrow(_compare, FOUND_DDL))
