@@ -21,9 +21,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies; rows without an id stay."""
-    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near copies: that of the smallest id, then of the smallest text.
+
+    Rows are numbered first, since ids may be missing or repeated.
+    """
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("row")), "rows")
+    groups = saved(near_duplicates.near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text"))
+                   .select(F.col("doc_id").alias("number"), "component_id"), "groups")
+    several = groups.groupBy("component_id").count().where("count > 1").select("component_id")
+    copies = rows.join(groups.join(several, "component_id"), "number")
+    first = F.min(F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "row.text", "number"))["number"]
+    kept = copies.groupBy("component_id").agg(first.alias("number"))
+    dropped = groups.join(several, "component_id").join(kept, "number", "left_anti").select("number")
+    return rows.join(dropped, "number", "left_anti").select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm import (classifier, language_model, mixing, near_duplicates, packing, quality_rules, repeats, search,
                           token_files, tokens)
 from tidemark.llm.components import components
@@ -157,6 +158,14 @@ def test_near_copies_among_texts_of_one_template(spark):
     assert {r.doc_id: r.component_id for r in rows} == {i: i % 1500 for i in texts}
 
 
+def test_near_copies_are_dropped_by_row(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    rows = [(1, a), (2, a + " end"), (2, b), (3, c), (3, c), (None, d), (None, d), (None, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert Counter(map(tuple, left)) == Counter([(1, a), (2, b), (3, c), (None, d), (None, None), (4, None)])
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(10, 60)] + [(200, 201), (201, 201)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
