@@ -265,6 +265,16 @@ def test_language_model_scores(docs, empty):
     assert language_model.score_texts(empty.withColumn("held_out", F.lit(False))).count() == 0
 
 
+def test_held_out_texts_do_not_change_the_model(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TABLE_WORDS", 60)
+    learned = [(i, " ".join(f"w{j}" for j in range(i, 100)), False) for i in range(0, 100, 5)]
+    scores = []
+    for text in ("w99", "w0 w1 w2 w3 w4 w5 w6 w7 " * 50):
+        docs = spark.createDataFrame([*learned, (1000, text, True)], "doc_id long, text string, held_out boolean")
+        scores.append({r.doc_id: r.score for r in language_model.score_texts(docs).collect() if not r.held_out})
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_language_model_is_normalised_and_learns_order():
     size = language_model.CLASSES
     cells = np.array([(1 * size + 2) * size + 3, (2 * size + 3) * size + 1, (3 * size + 1) * size + 2])

@@ -36,17 +36,16 @@ def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """``word`` (hash), ``n`` in the documents that aren't ``held_out``, and ``n_all``."""
+    """``word`` (hash) and ``n``, its count in the documents that aren't ``held_out``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens, lengths = _tokens(batch["text"].to_pylist())
             learned = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False).astype(bool), lengths)
             words, at = np.unique(tokens, return_inverse=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(words.view(np.int64)), pa.array(np.bincount(at, learned, len(words)).astype(np.int64)),
-                 pa.array(np.bincount(at, minlength=len(words)))], ["word", "n", "n_all"])
-    return docs.mapInArrow(count, "word long, n long, n_all long").groupBy("word").agg(
-        F.sum("n").alias("n"), F.sum("n_all").alias("n_all"))
+                [pa.array(words.view(np.int64)), pa.array(np.bincount(at, learned, len(words)).astype(np.int64))],
+                ["word", "n"])
+    return docs.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def classes_of(counts: np.ndarray) -> np.ndarray:
@@ -107,7 +106,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     end = int(END_HASH)
     # The table holds a fixed number of words; all others are looked up by a join.
-    top = counts.where(F.col("word") != end).orderBy(F.desc("n_all"), "word").limit(TABLE_WORDS).toArrow()
+    top = counts.where(F.col("word") != end).orderBy(F.desc("n"), "word").limit(TABLE_WORDS).toArrow()
     top = top.sort_by([("n", "descending"), ("word", "ascending")])
     hashes = np.append(np.int64(end), top["word"].to_numpy()).view(np.uint64)
     ends = counts.where(F.col("word") == end).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
