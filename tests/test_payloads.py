@@ -45,6 +45,18 @@ def test_explode_and_rejects(spark):
     }
 
 
+def test_text_behind_an_array_makes_the_body_invalid(spark):
+    # Made-up bodies, each holding a good array and more.
+    good = '[{"data":"02/01/2024","valor":"1"}]'
+    bodies = [good + "]", good + ",[]", good + "],[x", good + ',"end of body"', good + " x", good + ',"end of body"],[', good, f" {good}\n"]
+    df = answers(spark, [(i, 1, TS, body) for i, body in enumerate(bodies)])
+    assert sorted(r.request_seq for r in resp.explode_observations(df).collect()) == [6, 7]
+    assert sorted((r.request_seq, r.pos, r.reason) for r in resp.payload_rejects(df).collect()) == \
+        [(i, None, "bad_json") for i in range(6)]
+    health = resp.response_health(df).first()
+    assert (health.n_ok, health.n_failed) == (2, 6)
+
+
 def test_response_health_counts_copies_once(spark):
     df = answers(spark, [(1, 1, TS, '[{"data":"02/01/2024","valor":"1"}]')] * 3
                  + [(2, 1, TS, "[]"), (3, 1, TS, None), (4, 2, TS, "[]")])

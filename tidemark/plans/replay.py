@@ -45,11 +45,10 @@ TOP2_SCHEMA = T.StructType([
 def typed_arrivals(answers: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per key, the run that first typed it and the typed value: ``(series_id, ref_date, run_ts, value_num)``."""
     fetchable = cat.normalize_catalog(catalog).select("series_id")
-    runs = answers.select("request_seq", "run_ts").dropDuplicates(["request_seq"])
     # Bodies are parsed where they are scanned; only the narrow rows meet the catalog.
-    obs = (resp.to_bronze_rows(resp.explode_observations(answers, drop_copies=False))
+    obs = (resp.to_bronze_rows(resp.explode_observations(answers, drop_copies=False, carry=["run_ts"]), ["run_ts"])
            .join(fetchable, "series_id", "left_semi"))
-    per_run = merge.latest_per_key(obs.join(runs, "request_seq"), ["series_id", "ref_date", "run_ts"],
+    per_run = merge.latest_per_key(obs, ["series_id", "ref_date", "run_ts"],
                                    ["request_seq", "pos"], ["value_raw"])
     known = per_run.join(catalog.select("series_id"), "series_id", "left_semi")
     value = number_value(F.col("value_raw"))

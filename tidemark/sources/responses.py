@@ -12,7 +12,9 @@ changed by copies and parse straight from the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.cleaning import clean_date, json_value_text
@@ -27,35 +29,33 @@ EL_MISSING_VALOR = "missing_valor"
 EL_BAD_DATE = "bad_date"
 
 
-def _doc(body: Column) -> Column:
-    """The body as a one-element array, NULL when it isn't valid JSON.
+def _parsed(responses: DataFrame) -> DataFrame:
+    """Add ``_valid`` (the body is one whole JSON value) and ``_arr``, its array or NULL.
 
-    Parsing stops at the end of the first value, so the body is put in brackets: then text
-    after it makes the whole invalid.
+    Parsing stops at the end of the first value, so a body with more text behind a good array
+    would pass. Put between a bracket and an end mark, a good body makes an array of two: the
+    body's value and the mark. The mark is the body's own hash, which no body can hold.
     """
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-
-
-def _array(doc: Column) -> Column:
-    return F.try_variant_get(doc, "$[0]", "array<variant>")
+    mark = F.xxhash64("body").cast("string")
+    text = F.concat(F.lit("["), F.col("body"), F.lit(',"'), mark, F.lit('"]'))
+    valid = ((F.try_variant_get("_doc", "$[1]", "string") == mark)
+             & F.try_variant_get("_doc", "$[2]", "variant").isNull())
+    # Separate projections, so each step runs once per row and not once per use.
+    return (responses.withColumn("_doc", F.try_parse_json(text))
+            .withColumn("_valid", F.coalesce(valid, F.lit(False)))
+            .withColumn("_arr", F.when(F.col("_valid"), F.try_variant_get("_doc", "$[0]", "array<variant>")))
+            .drop("_doc"))
 
 
 def _classified(responses: DataFrame) -> DataFrame:
-    """Add ``_arr`` (the body's array, or NULL) and ``body_class``, parsing each body once.
-
-    The parsed document and array are separate projections, so each is computed once
-    per row rather than once per condition that reads it.
-    """
-    parsed = responses.withColumn("_doc", _doc(F.col("body")))
-    with_array = parsed.withColumn("_arr", _array(F.col("_doc")))
-    return with_array.withColumn(
+    """Add ``_arr`` (the body's array, or NULL) and ``body_class``, parsing each body once."""
+    return _parsed(responses).withColumn(
         "body_class",
         F.when(F.col("body").isNull(), F.lit(BODY_NULL))
-        .when(F.col("_doc").isNull() | (F.size(F.try_variant_get("_doc", "$", "array<variant>")) != 1),
-              F.lit(BODY_BAD_JSON))
+        .when(~F.col("_valid"), F.lit(BODY_BAD_JSON))
         .when(F.col("_arr").isNull(), F.lit(BODY_NOT_ARRAY))
         .when(F.size("_arr") == 0, F.lit("empty_array"))
-        .otherwise(F.lit("array"))).drop("_doc")
+        .otherwise(F.lit("array"))).drop("_valid")
 
 
 def classify_bodies(responses: DataFrame) -> DataFrame:
@@ -83,27 +83,27 @@ def _element_checks(exploded: DataFrame, keep: list[str]) -> DataFrame:
         .alias("element_reject"))
 
 
-def _elements(responses: DataFrame) -> DataFrame:
+def _elements(responses: DataFrame, carry: Sequence[str]) -> DataFrame:
     """One row per array element of every array body, with the element's checks."""
-    exploded = responses.select(
-        "series_id", "request_seq",
-        F.posexplode(_array(_doc(F.col("body")))).alias("pos", "el"))
-    return _element_checks(exploded, ["series_id", "request_seq"])
+    keep = ["series_id", "request_seq", *carry]
+    exploded = _parsed(responses.select(*keep, "body")).select(*keep, F.posexplode("_arr").alias("pos", "el"))
+    return _element_checks(exploded, keep)
 
 
-def explode_observations(responses: DataFrame, drop_copies: bool = True) -> DataFrame:
+def explode_observations(responses: DataFrame, drop_copies: bool = True, carry: Sequence[str] = ()) -> DataFrame:
     """One row per usable element: ``series_id, request_seq, pos, data, valor``.
 
     An element is usable when it is an object whose ``data`` is a non-empty string and
     whose ``valor`` key is present (a JSON null counts). ``valor`` is the value's text.
     ``drop_copies=False`` skips removing repeated landings, for callers whose next step
-    is insensitive to identical copies (keyed merges, distinct counts).
+    is insensitive to identical copies (keyed merges, distinct counts). ``carry`` names columns
+    of the answer that its elements keep.
     """
     if drop_copies:
         responses = responses.dropDuplicates(["request_seq"])
-    els = _elements(responses).where(F.col("element_reject").isNull())
+    els = _elements(responses, carry).where(F.col("element_reject").isNull())
     return els.select(
-        "series_id", "request_seq", "pos", "data",
+        "series_id", "request_seq", *carry, "pos", "data",
         json_value_text(F.col("valor_v")).alias("valor"),
         F.to_json(F.col("data_v")).alias("_data_json"),
         F.to_json(F.col("valor_v")).alias("_valor_json"))
@@ -115,8 +115,8 @@ def observation_dates(observations: DataFrame) -> DataFrame:
     return observations.withColumn("ref_date", ref_date).withColumn("reject_reason", reason)
 
 
-def to_bronze_rows(observations: DataFrame) -> DataFrame:
-    """Raw-table rows from usable elements whose date parses.
+def to_bronze_rows(observations: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Raw-table rows from usable elements whose date parses, with the ``carry`` columns.
 
     ``payload_json`` holds exactly ``data`` and ``valor``, the value keeping its JSON
     type; repeated dates stay, the merge decides between them later.
@@ -125,7 +125,7 @@ def to_bronze_rows(observations: DataFrame) -> DataFrame:
     payload = F.concat(F.lit('{"data":'), F.col("_data_json"),
                        F.lit(',"valor":'), F.col("_valor_json"), F.lit("}"))
     return dated.select(
-        "series_id", "request_seq", "pos", "ref_date",
+        "series_id", "request_seq", *carry, "pos", "ref_date",
         F.col("valor").alias("value_raw"), payload.alias("payload_json"),
         F.lit(DEFAULT_SOURCE).alias("source"))
 
@@ -212,13 +212,10 @@ def duplicate_landings(responses: DataFrame) -> DataFrame:
 def observation_revisions(bronze_rows: DataFrame) -> DataFrame:
     """Series and dates whose value text changed between saved answers.
 
-    ``bronze_rows`` is ``to_bronze_rows`` output; repeated landings are harmless because
-    observations are counted by their distinct ``(request_seq, pos)``.
+    ``bronze_rows`` is ``to_bronze_rows`` output over answers without repeated landings.
     """
     order = F.struct("request_seq", "pos")
-    per_obs = (bronze_rows.groupBy("series_id", "ref_date", "request_seq", "pos")
-               .agg(F.first("value_raw").alias("value_raw")))
-    return (per_obs.groupBy("series_id", "ref_date")
+    return (bronze_rows.groupBy("series_id", "ref_date")
             .agg(F.count(F.lit(1)).alias("n_obs"),
                  F.count_distinct("value_raw").alias("n_values"),
                  F.min_by("value_raw", order).alias("first_value"),
