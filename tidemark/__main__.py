@@ -4,7 +4,7 @@
         --as-of 2026-07-01 --run-ts 2026-07-01T10:30:00Z --live --lookback-days 30
 
 Jobs: daily, backfill, ingest, silver, silver-refresh, gold, alerts, alerts-all, seed,
-delete, replay. Writing jobs publish new table versions under --warehouse (default: a
+import, delete, revisions, repair, replay. Writing jobs publish new table versions under --warehouse (default: a
 fresh folder under spark.checkpoint.dir); the command prints the resulting row count.
 """
 
@@ -26,7 +26,8 @@ def _ts(text: str) -> dt.datetime:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tidemark", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=["daily", "backfill", "ingest", "silver", "silver-refresh",
-                                        "gold", "alerts", "alerts-all", "seed", "delete", "replay"])
+                                        "gold", "alerts", "alerts-all", "seed", "import", "delete",
+                                        "revisions", "repair", "replay"])
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet")
     parser.add_argument("--warehouse", default=None, help="shared folder for written versions")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, default=defaults.AS_OF)
@@ -37,7 +38,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--lookback-days", type=int, default=defaults.LOOKBACK_DAYS)
     parser.add_argument("--parallelism", type=int, default=None,
                         help="requests sent at once (default: the session's shuffle partitions)")
+    parser.add_argument("--exports", help="import: folder of JSON catalog exports, one per file")
     args = parser.parse_args(argv)
+    if args.job == "import" and not args.exports:
+        parser.error("import needs --exports")
 
     spark = build_session(app_name=f"tidemark-{args.job}")
     t, w, ts = args.tables, args.warehouse, args.run_ts
@@ -55,7 +59,11 @@ def main(argv: list[str] | None = None) -> int:
         "alerts": lambda: jobs.detect_events(spark, t, ts, w),
         "alerts-all": lambda: jobs.detect_events_all(spark, t, ts, w),
         "seed": lambda: jobs.seed_catalog(spark, t, ts, w),
+        "import": lambda: jobs.import_catalog(
+            spark, t, spark.read.text(args.exports, wholetext=True).withColumnRenamed("value", "json"), ts, w),
         "delete": lambda: jobs.cascade_delete(spark, t, ts, w),
+        "revisions": lambda: jobs.apply_revisions(spark, t, ts, w),
+        "repair": lambda: jobs.repair_number_format(spark, t, ts, w),
         "replay": lambda: replay.replay_daily_runs(spark, t),
     }[args.job]
     print(f"{args.job}: {run().count()} rows")

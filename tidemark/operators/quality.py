@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.cleaning import number_value
+from tidemark.operators.alerts import change_events, spike_events
+from tidemark.operators.merge import EVENT_KEY
 from tidemark.operators.timeseries import macro_indicators
 from tidemark.schemas import EVENT_TYPES, GOLD_MEASURES
 
@@ -145,6 +147,27 @@ def gold_consistency_check(gold: DataFrame, silver: DataFrame,
             .where(~F.col("stored_value").eqNullSafe(F.col("computed_value"))))
 
 
+def event_audit(gold: DataFrame, events: DataFrame) -> DataFrame:
+    """Where the recorded alerts disagree with those that the wide table gives today.
+
+    ``missing``: due but not recorded; ``unfounded``: recorded but not due; ``changed``: recorded
+    with another value or percent change. Every recorded row is judged on its own. Event types
+    without a rule are left out.
+    """
+    due = spike_events(gold).unionByName(change_events(gold)).select(
+        *EVENT_KEY, F.col("event_value").alias("computed_value"), F.col("zscore").alias("computed_change"),
+        F.lit(True).alias("_due"))
+    recorded = events.where(F.col("event_type").isin("SPIKE_UP", "SPIKE_DOWN", "POLICY_CHANGE")).select(
+        *EVENT_KEY, "event_id", F.col("event_value").alias("stored_value"), F.col("zscore").alias("stored_change"),
+        F.lit(True).alias("_recorded"))
+    same = (F.col("stored_value").eqNullSafe(F.col("computed_value"))
+            & F.col("stored_change").eqNullSafe(F.col("computed_change")))
+    finding = (F.when(F.col("_recorded").isNull(), "missing").when(F.col("_due").isNull(), "unfounded")
+               .when(~same, "changed"))
+    return (due.join(recorded, EVENT_KEY, "full").withColumn("finding", finding).where(F.col("finding").isNotNull())
+            .select(*EVENT_KEY, "event_id", "finding", "stored_value", "computed_value", "stored_change", "computed_change"))
+
+
 def stale_series(catalog: DataFrame, silver: DataFrame, as_of: dt.date) -> DataFrame:
     """Active series with their newest typed date and days behind ``as_of``."""
     last = silver.groupBy("series_id").agg(F.max("ref_date").alias("last_date"))

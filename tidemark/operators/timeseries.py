@@ -42,11 +42,11 @@ def _measure_of(series_col: Column, measures: Sequence[tuple[int, str]]) -> Colu
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def _pivot_long(tagged: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _pivot_long(tagged: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per date from ``(ref_date, measure, value)`` rows; one aggregate, one shuffle."""
     aggs = [F.max(F.when(F.col("measure") == c, F.col("value"))).cast(DEC_STR).alias(c)
             for c in columns]
-    return tagged.groupBy("ref_date").agg(*aggs)
+    return tagged.groupBy(*by, "ref_date").agg(*aggs)
 
 
 def pivot_series(silver: DataFrame,
@@ -78,20 +78,21 @@ def macro_indicators(silver: DataFrame,
                      measures: Sequence[tuple[int, str]] = DEFAULT_MEASURES,
                      rolling_series: int = ROLLING_SERIES,
                      rolling_column: str = ROLLING_COLUMN,
-                     rows: int = ROLLING_ROWS) -> DataFrame:
+                     rows: int = ROLLING_ROWS, by: Sequence[str] = ()) -> DataFrame:
     """The wide table computed from the typed table, without writing it.
 
     Mapped series become columns; the rolling series' twelve-row sum, taken on its own
     rows before the pivot, becomes ``rolling_column`` on that series' dates only. Both
-    feed a single aggregate grouped by date.
+    feed a single aggregate grouped by date. ``by`` names columns that tell several states of
+    the typed table apart, each of which gets rows of its own.
     """
-    base = silver.where(F.col("ref_date").isNotNull()).select("series_id", "ref_date", "value_num")
-    tagged = base.select("ref_date", _measure_of(F.col("series_id"), measures).alias("measure"),
+    base = silver.where(F.col("ref_date").isNotNull()).select(*by, "series_id", "ref_date", "value_num")
+    tagged = base.select(*by, "ref_date", _measure_of(F.col("series_id"), measures).alias("measure"),
                          F.col("value_num").alias("value"))
-    rolled = (rolling_sum(base.where(F.col("series_id") == rolling_series), rows=rows, out="value")
-              .select("ref_date", F.lit(rolling_column).alias("measure"), "value"))
+    rolled = (rolling_sum(base.where(F.col("series_id") == rolling_series), rows=rows, by=(*by, "series_id"),
+                          out="value").select(*by, "ref_date", F.lit(rolling_column).alias("measure"), "value"))
     columns = [name for _, name in measures] + [rolling_column]
-    return _pivot_long(tagged.unionByName(rolled), columns)
+    return _pivot_long(tagged.unionByName(rolled), columns, by)
 
 
 def forward_fill(df: DataFrame, columns: Sequence[tuple[str, str]] = FILLED_MEASURES,

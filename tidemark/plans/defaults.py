@@ -16,6 +16,8 @@ RUN_TS = utc(2026, 7, 1, 10, 30)
 HISTORY_START = dt.date(2015, 1, 1)
 LOOKBACK_DAYS = 365
 TOP_N = 20
+# The first of every month from February 2016 to July 2026.
+VINTAGES = tuple(utc(2016 + m // 12, m % 12 + 1, 1) for m in range(1, 127))
 
 
 def run_id(kind: str, run_ts: dt.datetime) -> str:

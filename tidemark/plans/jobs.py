@@ -19,7 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import alerts, merge, quality, timeseries, typing
+from tidemark.operators import alerts, merge, quality, revisions, timeseries, typing
+from tidemark.operators.conform import conform
 from tidemark.plans import defaults
 from tidemark.session import new_warehouse
 from tidemark.sources import catalog as cat
@@ -27,6 +28,9 @@ from tidemark.sources import responses as resp
 from tidemark.sources.fetch import Transport, fetch_series, http_get
 from tidemark.sources.tables import StaleTable, TableStore, read_table
 
+# Adds the answers' columns to requests; by default one GET per request.
+Fetch = Callable[[DataFrame], DataFrame]
+
 STAGES = ("bronze", "silver", "gold", "events")
 LIVE_STAGES = ("fetch",) + STAGES
 
@@ -38,8 +42,9 @@ def open_store(spark: SparkSession, tables_dir: str, warehouse: str | None = Non
 
 # -- stage builders: each returns the DataFrames one stage writes ---------------------------
 def fetch_stage(store: TableStore, run_id: str, as_of: dt.date, run_ts: dt.datetime,
-                transport: Transport = http_get, lookback_days: int = defaults.LOOKBACK_DAYS,
-                start: dt.date | None = None, parallelism: int | None = None) -> dict[str, dict[str, DataFrame]]:
+                transport: Transport | None = None, lookback_days: int = defaults.LOOKBACK_DAYS,
+                start: dt.date | None = None, parallelism: int | None = None,
+                fetch: Fetch | None = None) -> dict[str, dict[str, DataFrame]]:
     """Fetch one answer per fetchable series and save it before anything parses it.
 
     Request numbers continue above the greatest saved one, so answers of later runs win
@@ -48,7 +53,7 @@ def fetch_stage(store: TableStore, run_id: str, as_of: dt.date, run_ts: dt.datet
     """
     series = cat.normalize_catalog(store.read("series_catalog"))
     requests = cat.build_requests(series, as_of, lookback_days, start)
-    answers = fetch_series(requests, transport, parallelism)
+    answers = fetch(requests) if fetch else fetch_series(requests, transport or http_get, parallelism)
     saved = store.read("api_responses").agg(F.max("request_seq").alias("m")).first()["m"] or 0
     numbered = answers.select(
         (F.lit(saved + 1).cast("bigint") + F.monotonically_increasing_id()).alias("request_seq"),
@@ -57,10 +62,8 @@ def fetch_stage(store: TableStore, run_id: str, as_of: dt.date, run_ts: dt.datet
     return {"append": {"api_responses": numbered}}
 
 
-def _answers(store: TableStore, window_start: dt.date | None, run_ts: dt.datetime | None = None) -> DataFrame:
-    answers = store.read("api_responses")
-    if run_ts is not None:
-        answers = answers.where(F.col("run_ts") == F.lit(run_ts).cast("timestamp"))
+def _answers(store: TableStore, window_start: dt.date | None, run_id: str | None = None) -> DataFrame:
+    answers = store.added("api_responses", run_id) if run_id else store.read("api_responses")
     if window_start is not None:
         answers = answers.where(F.col("window_start") == F.lit(window_start).cast("date"))
     return answers
@@ -110,7 +113,7 @@ def bronze_stage(store: TableStore, run_id: str, run_ts: dt.datetime, catalog_fi
     By default every saved answer is merged; ``only_this_run`` takes just the answers this
     run fetched.
     """
-    answers = _answers(store, window_start, run_ts if only_this_run else None)
+    answers = _answers(store, window_start, run_id if only_this_run else None)
     # Bodies are parsed once; the batch and the quarantine both read the staged result.
     parsed = resp.parse_answers(answers)
     parsed = store.stage(of_fetchable(parsed, store) if catalog_filter else parsed, run_id, "parsed")
@@ -142,6 +145,33 @@ def silver_stage(store: TableStore, run_id: str, run_ts: dt.datetime,
     return {"append": {"series_daily": new_rows, "typing_rejects": rejects}}
 
 
+def typed_values_stage(store: TableStore, changes: DataFrame, run_ts: dt.datetime) -> dict[str, dict]:
+    """Give typed rows the values of ``changes``, rewriting only the years they fall in."""
+    years = [r[0] for r in changes.select(F.year("ref_date")).distinct().collect()]
+    if not years:
+        return {}
+    if store.fully_year_partitioned("series_daily"):
+        return {"replace_years": {"series_daily": (
+            revisions.with_values(store.read("series_daily", years), changes, run_ts), years)}}
+    return {"overwrite": {"series_daily": revisions.with_values(store.read("series_daily"), changes, run_ts)}}
+
+
+def revisions_stage(store: TableStore, run_id: str, run_ts: dt.datetime) -> dict[str, dict]:
+    """Carry revised raw values into the typed table and the wide rows that they change.
+
+    Both tables are published together: a typed table alone would hide from the next run which
+    wide rows are still to be changed.
+    """
+    typed = store.read("series_daily")
+    revised = quality.unapplied_revisions(store.read("series_raw"), typed)
+    changes = store.stage(revised.select(*merge.KEY, F.col("raw_value").alias("value_num")), run_id, "revised")
+    out = typed_values_stage(store, changes, run_ts)
+    if out:
+        wide = revisions.changed_indicators(typed, revisions.with_values(typed, changes, run_ts))
+        out.setdefault("overwrite", {})["dm_macro_daily"] = merge.merge_gold(store.read("dm_macro_daily"), wide, run_ts)
+    return out
+
+
 def gold_stage(store: TableStore, run_id: str, run_ts: dt.datetime) -> dict[str, dict[str, DataFrame]]:
     """Recompute the wide table from the typed table and upsert every computed date."""
     computed = timeseries.macro_indicators(store.read("series_daily"))
@@ -200,17 +230,19 @@ def run_stages(store: TableStore, run_id: str, run_ts: dt.datetime, stages, buil
 def ingest_bronze(spark, tables_dir, run_ts: dt.datetime = defaults.RUN_TS,
                   warehouse: str | None = None, transport: Transport | None = None,
                   as_of: dt.date = defaults.AS_OF, lookback_days: int = defaults.LOOKBACK_DAYS,
-                  start: dt.date | None = None, parallelism: int | None = None) -> DataFrame:
+                  start: dt.date | None = None, parallelism: int | None = None,
+                  fetch: Fetch | None = None) -> DataFrame:
     """Ingest answers of fetchable series into the raw table.
 
-    Without ``transport`` all saved answers are merged. With one, the job first fetches the
-    window that ends on ``as_of`` (from ``start``, or of ``lookback_days``) and merges that.
+    Without ``transport`` or ``fetch`` all saved answers are merged. With one, the job first
+    fetches the window that ends on ``as_of`` (from ``start``, or of ``lookback_days``) and merges
+    that. Failed requests stay in ``api_responses`` with their error.
     """
     store = open_store(spark, tables_dir, warehouse)
     rid = defaults.run_id("ingest", run_ts)
-    live = transport is not None
+    live = bool(transport or fetch)
     builders = {
-        "fetch": lambda: fetch_stage(store, rid, as_of, run_ts, transport, lookback_days, start, parallelism),
+        "fetch": lambda: fetch_stage(store, rid, as_of, run_ts, transport, lookback_days, start, parallelism, fetch),
         "bronze": lambda: bronze_stage(store, rid, run_ts, only_this_run=live),
     }
     if live:
@@ -273,9 +305,8 @@ def seed_catalog(spark, tables_dir, run_ts: dt.datetime = defaults.RUN_TS,
                  warehouse: str | None = None) -> DataFrame:
     """Install the default series where their id is absent; existing rows win."""
     store = open_store(spark, tables_dir, warehouse)
-    seeded = cat.seed_catalog(store.read("series_catalog"), cat.seed_rows(spark, run_ts))
-    store.write_stage(defaults.run_id("seed", run_ts), "catalog",
-                      overwrite={"series_catalog": seeded})
+    _publish(store, defaults.run_id("seed", run_ts), "catalog", lambda: {"overwrite": {
+        "series_catalog": cat.seed_catalog(store.read("series_catalog"), cat.seed_rows(spark, run_ts))}})
     return store.read("series_catalog")
 
 
@@ -287,15 +318,64 @@ def cascade_delete(spark, tables_dir, run_ts: dt.datetime = defaults.RUN_TS,
     before or all of them after the delete. The wide table and events are untouched.
     """
     store = open_store(spark, tables_dir, warehouse)
-    catalog = store.read("series_catalog")
-    doomed = catalog.where(~F.col("active")).select("series_id")
-    new_cat, new_raw, new_daily = quality.cascade_delete(
-        catalog, store.read("series_raw"), store.read("series_daily"), doomed)
-    store.write_stage(defaults.run_id("delete", run_ts), "delete", overwrite={
-        "series_catalog": new_cat, "series_raw": new_raw, "series_daily": new_daily})
+
+    def build():
+        catalog = store.read("series_catalog")
+        doomed = catalog.where(~F.col("active")).select("series_id")
+        left = quality.cascade_delete(catalog, store.read("series_raw"), store.read("series_daily"), doomed)
+        return {"overwrite": dict(zip(("series_catalog", "series_raw", "series_daily"), left))}
+
+    _publish(store, defaults.run_id("delete", run_ts), "delete", build)
     return store.read("series_raw")
 
 
+def import_catalog(spark, tables_dir, exports: DataFrame, run_ts: dt.datetime = defaults.RUN_TS,
+                   warehouse: str | None = None) -> DataFrame:
+    """Add the series of JSON catalog exports (column ``json``, one export per row) that are new.
+
+    Existing rows win, so a series that was switched off stays off.
+    """
+    store = open_store(spark, tables_dir, warehouse)
+    rid = defaults.run_id("import", run_ts)
+
+    def build():
+        new = cat.new_series(store.read("series_catalog"), cat.catalog_rows_from_json(exports))
+        return {"append": {"series_catalog": conform(new, "series_catalog", run_ts)}}
+
+    _publish(store, rid, "catalog", build)
+    return store.read("series_catalog")
+
+
+def apply_revisions(spark, tables_dir, run_ts: dt.datetime = defaults.RUN_TS,
+                    warehouse: str | None = None) -> DataFrame:
+    """Carry revised raw values through the typed and the wide table; returns the wide one.
+
+    Only rows that a revision changes are touched, among them later twelve-row sums. A second
+    run finds nothing to do.
+    """
+    store = open_store(spark, tables_dir, warehouse)
+    rid = defaults.run_id("revisions", run_ts)
+    _publish(store, rid, "revisions", lambda: revisions_stage(store, rid, run_ts))
+    return store.read("dm_macro_daily")
+
+
+def repair_number_format(spark, tables_dir, run_ts: dt.datetime = defaults.RUN_TS,
+                         warehouse: str | None = None) -> DataFrame:
+    """Correct typed values of series that the API sends as plain JSON numbers (5.1 read as 51).
+
+    Values are read anew from the raw text; rows without one, or already right, stay as they are.
+    """
+    store = open_store(spark, tables_dir, warehouse)
+    rid = defaults.run_id("repair", run_ts)
+
+    def build():
+        misread = revisions.misread_numbers(store.read("series_raw"), store.read("series_daily"))
+        return typed_values_stage(store, store.stage(misread, rid, "misread"), run_ts)
+
+    _publish(store, rid, "repair", build)
+    return store.read("series_daily")
+
+
 # -- chains --------------------------------------------------------------------------------
 def daily_run(spark, tables_dir, as_of: dt.date = defaults.AS_OF,
               run_ts: dt.datetime = defaults.RUN_TS, warehouse: str | None = None,
@@ -328,16 +408,18 @@ def daily_run(spark, tables_dir, as_of: dt.date = defaults.AS_OF,
 def backfill_run(spark, tables_dir, start: dt.date = defaults.HISTORY_START,
                  run_ts: dt.datetime = defaults.RUN_TS, warehouse: str | None = None,
                  transport: Transport | None = None, as_of: dt.date = defaults.AS_OF,
-                 parallelism: int | None = None) -> DataFrame:
+                 parallelism: int | None = None, fetch: Fetch | None = None) -> DataFrame:
     """History load: answers from ``start`` on are ingested, typed and pivoted; no alerts.
 
-    With ``transport`` the answers are fetched first; without, saved ones are used.
+    With ``transport`` or ``fetch`` the answers are fetched first, which also fills a new mart
+    that has only its catalog; without, saved ones are used.
     """
-    live = transport is not None
+    live = bool(transport or fetch)
     store = open_store(spark, tables_dir, warehouse)
     rid = defaults.run_id(f"backfill-{start:%Y%m%d}", run_ts)
     builders = {
-        "fetch": lambda: fetch_stage(store, rid, as_of, run_ts, transport, start=start, parallelism=parallelism),
+        "fetch": lambda: fetch_stage(store, rid, as_of, run_ts, transport, start=start, parallelism=parallelism,
+                                     fetch=fetch),
         "bronze": lambda: bronze_stage(store, rid, run_ts, window_start=start, only_this_run=live),
         "silver": lambda: silver_stage(store, rid, run_ts),
         "gold": lambda: gold_stage(store, rid, run_ts),

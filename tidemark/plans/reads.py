@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.cleaning import clean_date
-from tidemark.operators import alerts, quality, reports, timeseries, typing
+from tidemark.operators import alerts, leads, quality, reports, revisions, timeseries, typing
 from tidemark.plans import defaults
 from tidemark.schemas import FILLED_MEASURES, GOLD_MEASURES
 from tidemark.sources import catalog as cat
@@ -47,6 +47,13 @@ def build_requests(spark, tables_dir, as_of: dt.date = defaults.AS_OF,
     return cat.build_requests(series, as_of, lookback_days)
 
 
+def missing_window_requests(spark, tables_dir, start: dt.date = defaults.HISTORY_START,
+                            as_of: dt.date = defaults.AS_OF):
+    """Requests for only the days that no usable saved answer covers."""
+    series = cat.normalize_catalog(_t(spark, tables_dir, "series_catalog"))
+    return cat.missing_window_requests(series, _t(spark, tables_dir, "api_responses"), start, as_of)
+
+
 # -- saved answers ------------------------------------------------------------------------
 def explode_observations(spark, tables_dir):
     """Usable array elements of saved answers, one row each."""
@@ -95,6 +102,22 @@ def approx_distinct_dates(spark, tables_dir):
     return resp.approx_distinct_dates(resp.to_bronze_rows(obs))
 
 
+def _dated_observations(spark, tables_dir):
+    """Raw-table rows of all saved answers with the time of their run; copies are harmless."""
+    answers = _t(spark, tables_dir, "api_responses")
+    return resp.to_bronze_rows(resp.explode_observations(answers, drop_copies=False, carry=["run_ts"]), ["run_ts"])
+
+
+def value_versions(spark, tables_dir):
+    """Each value of every series and date with the span in which it was the known one."""
+    return revisions.value_versions(_dated_observations(spark, tables_dir))
+
+
+def macro_vintages(spark, tables_dir, moments=defaults.VINTAGES):
+    """The wide table as it was known at each of ``moments``."""
+    return revisions.macro_vintages(_dated_observations(spark, tables_dir), moments)
+
+
 # -- raw and typed tables ---------------------------------------------------------------
 def clean_numbers(spark, tables_dir):
     """Raw value text parsed as Brazilian-format numbers."""
@@ -199,6 +222,11 @@ def approx_change_quantiles(spark, tables_dir):
     return alerts.approx_change_quantiles(_t(spark, tables_dir, "series_daily"))
 
 
+def leading_indicators(spark, tables_dir):
+    """Series whose monthly changes run ahead of the main indicators."""
+    return leads.leading_indicators(_t(spark, tables_dir, "series_daily"))
+
+
 # -- wide table -------------------------------------------------------------------------
 def macro_daily_view(spark, tables_dir):
     """The wide table in date order."""
@@ -288,6 +316,11 @@ def gold_consistency_check(spark, tables_dir):
                                           _t(spark, tables_dir, "series_daily"))
 
 
+def event_audit(spark, tables_dir):
+    """Recorded alerts that the wide table as it stands does not bear out, and missing ones."""
+    return quality.event_audit(_t(spark, tables_dir, "dm_macro_daily"), _t(spark, tables_dir, "dm_events"))
+
+
 def stale_series(spark, tables_dir, as_of: dt.date = defaults.AS_OF):
     """Newest typed date of every active series and its delay."""
     return quality.stale_series(_t(spark, tables_dir, "series_catalog"),

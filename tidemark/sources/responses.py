@@ -29,22 +29,25 @@ EL_MISSING_VALOR = "missing_valor"
 EL_BAD_DATE = "bad_date"
 
 
-def _parsed(responses: DataFrame) -> DataFrame:
-    """Add ``_valid`` (the body is one whole JSON value) and ``_arr``, its array or NULL.
+def parse_whole(rows: DataFrame, column: str) -> DataFrame:
+    """Add ``_doc``, whose first element is the text's JSON value, and ``_valid``.
 
-    Parsing stops at the end of the first value, so a body with more text behind a good array
-    would pass. Put between a bracket and an end mark, a good body makes an array of two: the
-    body's value and the mark. The mark is the body's own hash, which no body can hold.
+    Parsing stops at the end of the first value, so a text with more behind a good value would
+    pass. Put between a bracket and an end mark, a good text makes an array of two: its value and
+    the mark. The mark is the text's own hash, which no text can hold.
     """
-    mark = F.xxhash64("body").cast("string")
-    text = F.concat(F.lit("["), F.col("body"), F.lit(',"'), mark, F.lit('"]'))
+    mark = F.xxhash64(column).cast("string")
+    text = F.concat(F.lit("["), F.col(column), F.lit(',"'), mark, F.lit('"]'))
     valid = ((F.try_variant_get("_doc", "$[1]", "string") == mark)
              & F.try_variant_get("_doc", "$[2]", "variant").isNull())
     # Separate projections, so each step runs once per row and not once per use.
-    return (responses.withColumn("_doc", F.try_parse_json(text))
-            .withColumn("_valid", F.coalesce(valid, F.lit(False)))
-            .withColumn("_arr", F.when(F.col("_valid"), F.try_variant_get("_doc", "$[0]", "array<variant>")))
-            .drop("_doc"))
+    return rows.withColumn("_doc", F.try_parse_json(text)).withColumn("_valid", F.coalesce(valid, F.lit(False)))
+
+
+def _parsed(responses: DataFrame) -> DataFrame:
+    """Add ``_valid`` (the body is one whole JSON value) and ``_arr``, its array or NULL."""
+    array = F.when(F.col("_valid"), F.try_variant_get("_doc", "$[0]", "array<variant>"))
+    return parse_whole(responses, "body").withColumn("_arr", array).drop("_doc")
 
 
 def _classified(responses: DataFrame) -> DataFrame:

@@ -133,6 +133,7 @@ class TableStore:
     def read(self, name: str, years: Iterable[int] | None = None) -> DataFrame:
         """The table's current rows; with ``years``, only rows whose ref_date falls in them.
 
+        A declared table that was never written is empty, so a new mart needs only its catalog.
         Year folders outside ``years`` are not read at all; a folder holding any year is
         read and filtered.
         """
@@ -141,7 +142,7 @@ class TableStore:
         if wanted is not None:
             paths = [p for p in paths if year_of_path(p) in wanted or year_of_path(p) is None]
         schema = TABLES.get(name)
-        if not paths:
+        if not paths or schema is not None and not self.exists(name):
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         df = reader.parquet(*paths)
@@ -149,6 +150,11 @@ class TableStore:
             df = df.where(F.year("ref_date").isin(sorted(wanted)))
         return df
 
+    def added(self, name: str, run_id: str) -> DataFrame:
+        """The rows of a declared table that one run has added to it."""
+        paths = [p for p in self.paths(name) if f"/{name}/{run_id}-" in p]
+        return self.spark.read.schema(TABLES[name]).parquet(*paths) if paths else self.spark.createDataFrame([], TABLES[name])
+
     def fully_year_partitioned(self, name: str) -> bool:
         """Whether every current folder of the table holds a single year."""
         return name in YEAR_PARTITIONED and all(
