@@ -1,10 +1,11 @@
 """Near-duplicate documents by MinHash, with every link confirmed on the full shingle sets.
 
 One permutation fills all bins of a document's sketch at once; an empty bin borrows from a
-bin that its own random sequence points to. Bands of the sketch form buckets. Every member of
-a bucket is first compared with a few centres only, so the number of pairs grows with the members
-and not with their square. Where a bucket then still holds several components, an exact join on
-the rarest shingles finds the links between them. Texts with equal sets are one node from the start.
+bin that its own random sequence points to. Bands of the sketch form buckets. In each round a
+document is compared with one centre of all its larger buckets, and only while these hold other
+components than its own, so the number of pairs grows with the members and not with their square.
+Where a bucket then still holds several components, an exact join on the rarest shingles finds
+the links between them. Texts with equal sets are one node from the start.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ from tidemark.session import ship_package
 SHINGLE, SIMILARITY = 5, 75  # words, percent
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
-CENTRES = 4  # members of a bucket that all others are compared with
+SMALL = 4  # members of a bucket that are all compared with each other
+ROUNDS = 3  # centres that a member of larger buckets is compared with
+FILTER_BITS = 1 << 24
 _BIN_BITS = np.uint64(64 - BINS.bit_length() + 1)
 _EDGES = np.arange(BINS, dtype=np.uint64) << _BIN_BITS
 _PROBES = (mix(np.arange(1, 4096 * BINS + 1, dtype=np.uint64)) % np.uint64(BINS)).astype(np.int64).reshape(-1, BINS)
@@ -73,14 +76,29 @@ def _equal_bins(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((rows[0] == rows[1]).sum(1).astype(np.int32))
 
 
-def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``node`` and ``shingles`` of the nodes in ``wanted``."""
-    return (docs.where("text is not null").select(F.col("doc_id").cast("long"), "text")
-            .join(wanted.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")
+def _perhaps(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most of those that are not ``wanted``, before their texts are shuffled.
+
+    A bit per hash of a wanted id, 64 to a row, makes a table of bounded size to broadcast. Ids
+    that share a bit with a wanted one pass too; none that is wanted is lost.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    word = F.floor(bit / 64).alias("word")
+    words = wanted.select(word, flag.alias("flag")).groupBy("word").agg(F.bit_or("flag").alias("flags"))
+    return (docs.withColumn("word", word).join(F.broadcast(words), "word")
+            .where(F.col("flags").bitwiseAND(flag) != 0).drop("word", "flags"))
+
+
+def _full_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and ``shingles`` of ``nodes``."""
+    wanted = nodes.select(F.col("node").alias("doc_id"))
+    texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), "text")
+    return (_perhaps(texts, wanted).join(wanted, "doc_id", "left_semi")
             .mapInArrow(_sets, "node long, shingles array<long>").dropDuplicates(["node"]))
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """Those ``pairs`` (a, b) whose full shingle sets are similar enough.
 
     Pairs are dropped unread when their sizes alone rule a link out, or when fewer than half
@@ -91,28 +109,33 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame
     likely = saved(pairs.join(side("a"), "a").join(side("b"), "b")
                    .where(100 * F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b"))
                    .where(F.pandas_udf(_equal_bins, "int")("sketch_a", "sketch_b") >= BINS // 2).select("a", "b", "n_a", "n_b"), "likely")
-    wanted = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
-    sets = saved(_full_sets(docs, wanted), "sets")
     full = lambda c: sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}"))
     both = F.size(F.array_intersect("set_a", "set_b"))
     return (likely.join(full("a"), "a").join(full("b"), "b")
             .where(100 * both >= SIMILARITY * (F.col("n_a") + F.col("n_b") - both)).select("a", "b"))
 
 
-def _near_centres(buckets: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of a bucket's members and its centres.
+def _within_small(buckets: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of the members of small buckets."""
+    members = F.array_sort(F.collect_list("node")).alias("members")
+    held = buckets.where(F.col("size") <= SMALL).groupBy("bucket").agg(members)
+    return held.select(F.explode("members").alias("a"), "members").select("a", F.explode("members").alias("b")).where("a < b").distinct()
+
+
+def _with_centres(buckets: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+    """At most one pair (a, b) for each member of a larger bucket that holds several components.
 
-    Centres are chosen alike in all buckets, which gives few distinct pairs and settles most
-    groups. All members of a bucket of up to ``CENTRES`` are compared.
+    Each turn draws the buckets' centres anew, in one order for all buckets: members of several
+    buckets mostly find the same one, and take the first of those outside their component.
     """
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("node"), "node"))
-    centres = buckets.withColumn("place", place).where(F.col("place") <= CENTRES).select(
-        "bucket", F.col("node").alias("centre"))
-    return (buckets.join(centres, "bucket").where("node <> centre")
-            .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
+    placed = buckets.where(F.col("size") > SMALL).join(labels, "node")
+    drawn = F.min(F.struct(F.xxhash64("component", F.lit(turn)).alias("draw"), F.col("component").alias("home"), F.col("node").alias("centre")))
+    centres = placed.groupBy("bucket").agg(drawn.alias("first"))
+    found = placed.join(centres, "bucket").where("component <> first.home").groupBy("node").agg(F.min("first")["centre"].alias("centre"))
+    return found.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
 
 
-def _across_components(buckets: DataFrame, labels: DataFrame, docs: DataFrame) -> DataFrame:
+def _across_components(buckets: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
     """Distinct pairs (a, b) of different components that hold every link still missing.
 
     Taken are the members of larger buckets that hold several components. With the shingles of
@@ -120,11 +143,10 @@ def _across_components(buckets: DataFrame, labels: DataFrame, docs: DataFrame) -
     what follows the first shared one must be long enough for a link. For each shingle, members of
     its most frequent component are paired only with those of others.
     """
-    placed = buckets.join(labels, "node")
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                         F.count("*").alias("members")).where((F.col("members") > CENTRES) & F.expr("low < high"))
+    placed = buckets.where(F.col("size") > SMALL).join(labels, "node")
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     left = saved(placed.join(mixed, "bucket", "left_semi").select("node", "component").distinct(), "unsettled")
-    held = saved(_full_sets(docs, left.select("node")).join(left, "node"), "unsettled-sets").select(
+    held = sets.join(left, "node").select(
         "node", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     most = F.max(F.struct("count", "component"))["component"]
     shared = (held.groupBy("shingle", "component").count().groupBy("shingle")
@@ -172,13 +194,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = saved(sketched.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(
         F.min("doc_id").alias("node"), F.min("bands").alias("bands"), F.min("sketch").alias("sketch")), "nodes")
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     buckets = saved(members.join(shared, "bucket"), "buckets")
+    # The only texts that are read again; all comparisons share their sets.
+    sets = saved(_full_sets(docs, buckets.select("node").distinct()), "sets")
     labels = nodes.select("node", F.col("node").alias("component"))
-    labels = _joined(labels, saved(_confirmed(_near_centres(buckets), nodes, docs), "links"))
-    labels = _joined(labels, saved(_confirmed(_across_components(buckets, labels, docs), nodes, docs), "links"))
-    named = nodes.select(*same, "node").join(labels, "node").withColumn("node", F.col("component"))
-    return (sketched.select("doc_id", *same).join(named.select(*same, F.col("node").alias("found")), same, "left")
+    labels = _joined(labels, saved(_confirmed(_within_small(buckets), nodes, sets), "links"))
+    for turn in range(ROUNDS):
+        labels = _joined(labels, saved(_confirmed(_with_centres(buckets, labels, turn), nodes, sets), "links"))
+    labels = _joined(labels, saved(_confirmed(_across_components(buckets, labels, sets), nodes, sets), "links"))
+    named = nodes.select(*same, "node").join(labels, "node").select(*same, F.col("component").alias("found"))
+    alone = sketched.where("n_shingles = 0").withColumn("found", F.lit(None).cast("long"))
+    return (sketched.where("n_shingles > 0").join(named, same, "left").select("doc_id", "n_shingles", "found")
+            .unionByName(alone.select("doc_id", "n_shingles", "found"))
             .select("doc_id", "n_shingles", F.coalesce("found", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
