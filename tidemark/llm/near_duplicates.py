@@ -27,7 +27,7 @@ SHINGLE, SIMILARITY = 5, 75  # words, percent
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
 SMALL = 4  # members of a bucket that are all compared with each other
-ROUNDS = 3  # centres that a member of larger buckets is compared with
+ROUNDS = 2  # centres that a member of larger buckets is compared with
 FILTER_BITS = 1 << 24
 _BIN_BITS = np.uint64(64 - BINS.bit_length() + 1)
 _EDGES = np.arange(BINS, dtype=np.uint64) << _BIN_BITS
@@ -125,11 +125,13 @@ def _within_small(buckets: DataFrame) -> DataFrame:
 def _with_centres(buckets: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
     """At most one pair (a, b) for each member of a larger bucket that holds several components.
 
-    Each turn draws the buckets' centres anew, in one order for all buckets: members of several
-    buckets mostly find the same one, and take the first of those outside their component.
+    A text that many others were made from meets more of them in buckets than they meet each
+    other, so the members with the greatest ``reach`` are the best centres. Later turns weigh it
+    with a random number, so that they try others.
     """
     placed = buckets.where(F.col("size") > SMALL).join(labels, "node")
-    drawn = F.min(F.struct(F.xxhash64("component", F.lit(turn)).alias("draw"), F.col("component").alias("home"), F.col("node").alias("centre")))
+    weight = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1000)) if turn else F.lit(1000)
+    drawn = F.min(F.struct((-weight * F.col("reach")).alias("rank"), F.col("node").alias("centre"), F.col("component").alias("home")))
     centres = placed.groupBy("bucket").agg(drawn.alias("first"))
     found = placed.join(centres, "bucket").where("component <> first.home").groupBy("node").agg(F.min("first")["centre"].alias("centre"))
     return found.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
@@ -195,7 +197,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("node"), F.min("bands").alias("bands"), F.min("sketch").alias("sketch")), "nodes")
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    buckets = saved(members.join(shared, "bucket"), "buckets")
+    buckets = saved(members.join(shared, "bucket"), "memberships")
+    buckets = saved(buckets.join(buckets.groupBy("node").agg(F.sum("size").alias("reach")), "node"), "buckets")
     # The only texts that are read again; all comparisons share their sets.
     sets = saved(_full_sets(docs, buckets.select("node").distinct()), "sets")
     labels = nodes.select("node", F.col("node").alias("component"))
