@@ -219,6 +219,19 @@ def test_a_common_passage_is_compared_in_many_parts():
         assert kept[i] == bytes(np.frombuffer(one.encode(), np.uint8)[~gone])
 
 
+def test_a_long_run_of_one_character_is_sent_once():
+    # Made-up texts: the second repeats one character, the third two in turn.
+    texts = ["start " + "x" * 300, "x" * 40_000, "yz" * 20_000, "end " + "yz" * 50 + "x" * 60]
+    batches = [pa.table({"batch": [i] * 2, "parts": [2, 2], "doc": [i, i + 2], "text": texts[i::2], "row": [i, i + 2]}) for i in (0, 1)]
+    shared = repeats._shared(pa.concat_tables(map(repeats._sample, batches)))
+    sent = pa.concat_tables(repeats._send(b, shared.filter(pc.equal(shared["batch"], i))) for i, b in enumerate(batches))
+    assert sum(map(len, sent["texts"].to_pylist())) < 2 * sum(map(len, texts))
+    found = pa.concat_tables(repeats._compare(sent.filter(pc.equal(sent["part"], i))) for i in (0, 1))
+    kept = {r["row"]: r["kept"] for i, b in enumerate(batches)
+            for r in repeats._remove(b, found.filter(pc.equal(found["batch"], i))).to_pylist()}
+    assert kept == {0: texts[0].encode(), 1: b"", 2: texts[2].encode(), 3: b"end "}
+
+
 def test_texts_below_the_match_length_stay_whole(spark):
     docs = spark.createDataFrame([(1, "the same words"), (2, "the same words"), (3, None)], "doc_id long, text string")
     rows = repeats.without_repeats(docs).select("row.doc_id", "kept", "n_spans").collect()

@@ -28,14 +28,19 @@ from tidemark.session import ship_package
 
 MATCH, GRAM = 50, 20  # bytes of a match, bytes of a sampled gram
 BATCH_CHARS = 1 << 23
+KEY_BYTES = 6  # lowest bytes of a sample that are sent; its part stands for the highest
 COMMON = 1 << 14  # strings of a sample from which they are spread over all tasks
 _RANDOM = np.random.default_rng(7)
 _BYTES = _RANDOM.integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
+# How a span is sent: with its text, as held by an earlier document of its batch, as a single string
+# that fills it, or as another place of the string before.
+FRAGMENT, HELD, STRING, AGAIN = range(4)
+NUMBERS = {"rows": np.int32, "starts": np.int32, "ends": np.int32, "docs": np.int64}
 FOUND = pa.schema([("batch", pa.int64()), ("rows", pa.binary()), ("starts", pa.binary()), ("ends", pa.binary())])
 FOUND_DDL = "batch long, rows binary, starts binary, ends binary"
-SENT = pa.schema([("part", pa.int64()), *FOUND, ("docs", pa.binary()), ("whole", pa.binary()), ("texts", pa.binary())])
-SENT_DDL = f"part long, {FOUND_DDL}, docs binary, whole binary, texts binary"
+SENT = pa.schema([("part", pa.int64()), *FOUND, ("docs", pa.binary()), ("kinds", pa.binary()), ("texts", pa.binary())])
+SENT_DDL = f"part long, {FOUND_DDL}, docs binary, kinds binary, texts binary"
 
 
 def _grams(data: np.ndarray, size: int) -> np.ndarray:
@@ -106,13 +111,14 @@ def _sample(table: pa.Table) -> pa.Table:
     part, first = np.unique((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), return_index=True)
     split = lambda x: pa.array([piece.tobytes() for piece in np.split(x, first)[1:]], pa.binary())
     return pa.table({"part": part.astype(np.int64), "batch": np.full(len(part), batch),
-                     "keys": split(keys), "many": split(many), "strings": split(strings.astype(np.uint16))})
+                     "keys": split(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]), "many": split(many), "strings": split(strings.astype(np.uint16))})
 
 
 def _shared(table: pa.Table) -> pa.Table:
     """For each batch's samples, in their order: 0 if no other document has them, 2 if they have
     ``COMMON`` strings or more, else 1."""
-    keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
+    keys = [np.pad(np.frombuffer(k, np.uint8).reshape(-1, KEY_BYTES), ((0, 0), (0, 8 - KEY_BYTES))).view("<u8").ravel()
+            for k in table["keys"].to_pylist()]
     many = np.frombuffer(b"".join(table["many"].to_pylist()), bool)
     _, at, times = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
     strings = np.frombuffer(b"".join(table["strings"].to_pylist()), np.uint16)
@@ -144,42 +150,67 @@ def _send(table: pa.Table, answers: pa.Table) -> pa.Table:
                                      common[mine].tolist()):
         text, doc = texts[r][a:b], int(docs[r])
         if spread:
-            known = None  # the run of strings that earlier documents of the batch have
-            for at in range(a, b - MATCH + 1):
-                text = texts[r][at:at + MATCH]
+            known: list[list[int]] = []  # what earlier documents of the batch have
+            for text, spans in _strings(texts[r], a, b).items():
                 if owner.setdefault(text, doc) < doc:
-                    known = (known[0] if known else at, at + MATCH)
+                    known += spans
                     continue
-                sent.setdefault(crc32(text) % parts, []).append((r, at, at + MATCH, doc, False, text))
-                if known:
-                    sent.setdefault(r % parts, []).append((r, *known, doc, True, b""))
-                    known = None
+                there = sent.setdefault(crc32(text) % parts, [])
+                there += [(r, *span, doc, AGAIN if i else STRING, b"" if i else text) for i, span in enumerate(spans)]
             if known:
-                sent.setdefault(r % parts, []).append((r, *known, doc, True, b""))
+                spans = zip(*(x.tolist() for x in merged(*np.array(known).T)))
+                sent.setdefault(r % parts, []).extend((r, *span, doc, HELD, b"") for span in spans)
             continue
-        whole = owner.setdefault(text, doc) < doc
-        sent.setdefault(part, []).append((r, a, b, doc, whole, b"" if whole else text))
+        held = owner.setdefault(text, doc) < doc
+        sent.setdefault(part, []).append((r, a, b, doc, HELD if held else FRAGMENT, b"" if held else text))
     return pa.Table.from_pylist([
-        {"part": part, "batch": batch, "whole": bytes(f[4] for f in found), "texts": b"".join(f[5] for f in found),
-         **{name: np.array([f[i] for f in found], np.int64).tobytes()
-            for i, name in enumerate(("rows", "starts", "ends", "docs"))}}
+        {"part": part, "batch": batch, "kinds": bytes(f[4] for f in found), "texts": b"".join(f[5] for f in found),
+         **{name: np.array([f[i] for f in found], kind).tobytes() for i, (name, kind) in enumerate(NUMBERS.items())}}
         for part, found in sent.items()], SENT)
 
 
+def _strings(text: bytes, a: int, b: int) -> dict[bytes, list[list[int]]]:
+    """Each distinct string of a fragment with the spans it covers; a long run of one character has one."""
+    places: dict[bytes, list[list[int]]] = {}
+    for at in range(a, b - MATCH + 1):
+        spans = places.setdefault(text[at:at + MATCH], [])
+        if spans and spans[-1][1] == at + MATCH - 1:
+            spans[-1][1] += 1
+        else:
+            spans.append([at, at + MATCH])
+    return places
+
+
+def _string_hashes(data: np.ndarray) -> np.ndarray:
+    """Hashes of all strings of ``MATCH`` bytes, a piece at a time to need little memory."""
+    out = np.empty(len(data) - MATCH + 1, np.uint64)
+    for low in range(0, len(out), 1 << 15):
+        out[low:low + (1 << 15)] = _grams(data[low:low + (1 << 15) + MATCH - 1], MATCH)
+    return out
+
+
 def earlier_windows(texts: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
     """For each text, the starts of its ``MATCH``-byte strings that a smaller document has too.
 
-    Stretches whose strings nothing else resembles are set aside by hash first. The rest is
-    put in order by one suffix array, in which equal strings are neighbours.
+    No text is shorter than such a string. Stretches whose strings nothing else resembles are set aside by hash first. Each distinct one
+    of the rest goes into one suffix array, in which equal strings are neighbours.
     """
     nothing = [np.zeros(0, np.int64)] * len(texts)
     lengths = np.array([len(t) for t in texts], np.int64)
     if len(texts) < 2 or lengths.sum() < MATCH:
         return nothing
     data, begins = np.frombuffer(b"".join(texts), np.uint8), np.cumsum(lengths) - lengths
-    owner = np.repeat(np.arange(len(texts)), lengths)
-    places = np.flatnonzero(np.arange(len(data)) + MATCH <= (begins + lengths)[owner])
-    hashes = _grams(data, MATCH)[places]
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
+    inside = np.ones(len(data), bool)  # strings that end in the text they start in
+    inside[(begins + lengths - np.arange(1, MATCH)[:, None]).ravel()] = False
+    places = np.flatnonzero(inside[:len(data) - MATCH + 1]).astype(np.int32)
+    hashes = _string_hashes(data)[places]
+    # Most strings occur once; a count of short hashes spares them the sorting.
+    short = (hashes >> np.uint64(40)).astype(np.int32)
+    often = np.flatnonzero(np.bincount(short, minlength=1 << 24)[short] > 1)
+    places, hashes = places[often], hashes[often]
+    if not len(places):
+        return nothing
     order = np.argsort(hashes, kind="stable")
     first = np.flatnonzero(np.concatenate(([True], np.diff(hashes[order]) != 0)))
     of = docs[owner[places[order]]]
@@ -188,53 +219,76 @@ def earlier_windows(texts: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
     alike[places[order[np.repeat(several, np.diff(first, append=len(order)))]]] = True
     if not alike.any():
         return nothing
-    # Keep each stretch of such strings with the bytes they reach over, and mark where it ends.
+    # Stretches of such strings with the bytes they reach over. Of equal ones, later documents
+    # have all their strings from the first.
     runs = np.flatnonzero(alike & ~np.concatenate(([False], alike[:-1] & (owner[1:] == owner[:-1]))))
     stops = np.flatnonzero(alike & ~np.concatenate((alike[1:] & (owner[1:] == owner[:-1]), [False]))) + MATCH
-    pieces = [np.append(data[a:b].astype(np.int16) + 2, 1) for a, b in zip(runs, stops)]
-    source = np.concatenate([np.append(np.arange(a, b), -1) for a, b in zip(runs, stops)])
-    text = np.append(np.concatenate(pieces), 0)
-    left = np.concatenate([np.arange(len(p) - 1, -1, -1) for p in pieces])
+    least: dict[bytes, int] = {}
+    stretches = [data[a:b].tobytes() for a, b in zip(runs.tolist(), stops.tolist())]
+    for stretch, doc in zip(stretches, docs[owner[runs]].tolist()):
+        least[stretch] = min(doc, least.get(stretch, doc))
+    early = dict(zip(least, _earlier_in_order(list(least), np.fromiter(least.values(), np.int64, len(least)))))
+    found: list[list[np.ndarray]] = [[] for _ in texts]
+    for stretch, a, text in zip(stretches, runs.tolist(), owner[runs].tolist()):
+        strings = np.arange(len(stretch) - MATCH + 1) if least[stretch] < docs[text] else early[stretch]
+        found[text].append(strings + (a - begins[text]))
+    return [np.concatenate(x) if x else nothing[0] for x in found]
+
+
+def _earlier_in_order(pieces: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
+    """``earlier_windows`` by a suffix array over all of ``pieces``."""
+    lengths = np.array([len(p) for p in pieces])
+    # Each piece ends in a mark of its own kind, and the whole in the only smallest one.
+    text = np.append(np.frombuffer(b"\0".join([*pieces, b""]), np.uint8).astype(np.int16) + 2, 0)
+    ends = np.cumsum(lengths + 1) - 1
+    text[ends] = 1
+    owner = np.repeat(np.arange(len(pieces)), lengths + 1)
     ranked = np.array(suffix_array(text.tolist()), np.int64)[1:]
-    ranked = ranked[left[ranked] >= MATCH]
+    ranked = ranked[ends[owner[ranked]] - ranked >= MATCH]
     windows = np.lib.stride_tricks.sliding_window_view(text, MATCH)
     new = np.ones(len(ranked), bool)
     for low in range(1, len(ranked), 1 << 16):
         part = ranked[low - 1:low + (1 << 16)]
         new[low:low + (1 << 16)] = (windows[part[1:]] != windows[part[:-1]]).any(1)
-    first, at = np.flatnonzero(new), source[ranked]
-    of = docs[owner[at]]
-    least = np.repeat(np.minimum.reduceat(of, first), np.diff(first, append=len(of)))
-    at = np.sort(at[least < of])
-    return [at[a:b] - begin for a, b, begin in
-            zip(np.searchsorted(at, begins), np.searchsorted(at, begins + lengths), begins)]
+    first, of = np.flatnonzero(new), docs[owner[ranked]]
+    smallest = np.repeat(np.minimum.reduceat(of, first), np.diff(first, append=len(of)))
+    at = np.sort(ranked[smallest < of])
+    begins = ends - lengths
+    return [at[a:b] - begin for a, b, begin in zip(np.searchsorted(at, begins), np.searchsorted(at, ends), begins)]
 
 
 def _compare(table: pa.Table) -> pa.Table:
     """The spans of all fragments of a part that documents of smaller id hold."""
     owner: dict[bytes, int] = {}
-    sent: list[tuple[int, int, int, int, int, bytes]] = []
+    number: dict[bytes, int] = {}
     out: dict[int, list[tuple[int, int, int]]] = {}
-    for one in table.to_pylist():
-        at, spans = 0, out.setdefault(one["batch"], [])
-        numbers = (np.frombuffer(one[c], np.int64).tolist() for c in ("rows", "starts", "ends", "docs"))
-        for row, a, b, doc, whole in zip(*numbers, one["whole"]):
-            if whole:
-                spans.append((row, a, b))
-                continue
-            text, at = one["texts"][at:at + b - a], at + b - a
+    sent = []
+    for i, batch in enumerate(table["batch"].to_pylist()):
+        rows, starts, ends, docs = (np.frombuffer(table[c][i].as_py(), kind) for c, kind in NUMBERS.items())
+        kinds, texts = np.frombuffer(table["kinds"][i].as_py(), np.uint8), table["texts"][i].as_py()
+        held = kinds == HELD
+        out.setdefault(batch, []).extend(zip(rows[held].tolist(), starts[held].tolist(), ends[held].tolist()))
+        rest, text, at = np.flatnonzero(~held), b"", 0
+        of = np.empty(len(rest), np.int32)
+        for j, (kind, length, doc) in enumerate(zip(kinds[rest].tolist(), (ends - starts)[rest].tolist(), docs[rest].tolist())):
+            if kind != AGAIN:
+                length = length if kind == FRAGMENT else MATCH
+                text, at = texts[at:at + length], at + length
             owner[text] = min(doc, owner.get(text, doc))
-            sent.append((one["batch"], row, a, b, doc, text))
-    windows = dict(zip(owner, earlier_windows(list(owner), np.fromiter(owner.values(), np.int64, len(owner)))))
-    for batch, row, a, b, doc, text in sent:
-        if owner[text] < doc:
-            out[batch].append((row, a, b))
-        elif len(found := windows[text]):
-            cuts = np.flatnonzero(np.diff(found) > 1) + 1
-            for run in np.split(found, cuts):
-                out[batch].append((row, a + int(run[0]), a + int(run[-1]) + MATCH))
+            of[j] = number.setdefault(text, len(number))
+        sent.append((batch, rows[rest], starts[rest], ends[rest], docs[rest], kinds[rest], of))
+    least = np.fromiter(owner.values(), np.int64, len(owner))
+    windows = earlier_windows(list(owner), least)
+    some = np.array([len(w) > 0 for w in windows], bool)
+    for batch, rows, starts, ends, docs, kinds, of in sent:
+        whole = (least[of] < docs) | ((kinds != FRAGMENT) & some[of])
+        out[batch].extend(zip(rows[whole].tolist(), starts[whole].tolist(), ends[whole].tolist()))
+        for j in np.flatnonzero(~whole & some[of]).tolist():
+            found, row, start = windows[of[j]], int(rows[j]), int(starts[j])
+            for run in np.split(found, np.flatnonzero(np.diff(found) > 1) + 1):
+                out[batch].append((row, start + int(run[0]), start + int(run[-1]) + MATCH))
     return pa.Table.from_pylist([
-        {"batch": batch, **{name: np.array([s[i] for s in spans], np.int64).tobytes()
+        {"batch": batch, **{name: np.array([s[i] for s in spans], np.int32).tobytes()
                             for i, name in enumerate(("rows", "starts", "ends"))}}
         for batch, spans in out.items() if spans], FOUND)
 
@@ -251,7 +305,7 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _remove(table: pa.Table, found: pa.Table) -> pa.Table:
     table, texts, _ = _documents(table)
-    rows, starts, ends = (np.frombuffer(b"".join(found[c].to_pylist()), np.int64) for c in ("rows", "starts", "ends"))
+    rows, starts, ends = (np.frombuffer(b"".join(found[c].to_pylist()), np.int32) for c in ("rows", "starts", "ends"))
     order = np.argsort(rows, kind="stable")
     rows, starts, ends = rows[order], starts[order], ends[order]
     edges = np.searchsorted(rows, np.arange(len(texts) + 1))
@@ -264,14 +318,20 @@ def _remove(table: pa.Table, found: pa.Table) -> pa.Table:
                      "n_bytes": pa.array([len(t) for t in texts], pa.int64()), "n_spans": pa.array(spans, pa.int64())})
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def _remove_from_text(table: pa.Table, found: pa.Table) -> pa.Table:
+    left = _remove(table, found)
+    return left.set_column(1, "kept", pa.array([t.decode("utf-8", "ignore") for t in left["kept"].to_pylist()], pa.string()))
+
+
+def without_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     """Every row of ``docs`` without the passages that a document of smaller ``doc_id`` holds.
 
     Returns ``row`` (all columns but ``text``), ``kept`` (the bytes that stay), ``n_bytes`` (of
     the whole text) and ``n_spans`` (maximal runs removed). Strings are judged on the input,
     so a passage may go from a document because of text that itself goes. Null texts are
     empty; null ids count as larger than all others. Rows of one id are one document, which
-    never loses text to itself.
+    never loses text to itself. ``as_text`` gives ``kept`` as text, where a character that a cut
+    split is gone altogether.
     """
     ship_package(docs.sparkSession)
     chars = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
@@ -288,7 +348,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
              .groupBy("part").applyInArrow(_compare, FOUND_DDL))
     row = batches.schema["row"].dataType.simpleString()
     return grouped.cogroup(found.groupBy("batch")).applyInArrow(
-        _remove, f"row {row}, kept binary, n_bytes long, n_spans long")
+        _remove_from_text if as_text else _remove,
+        f"row {row}, kept {'string' if as_text else 'binary'}, n_bytes long, n_spans long")
 
 
 def deduplicated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
