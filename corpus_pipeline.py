@@ -37,12 +37,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Texts without what an earlier document already says; a character cut in half goes too."""
-    left = repeats.without_repeats(docs).withColumn("whole", F.col("kept").cast("string"))
-    text = F.when(F.is_valid_utf8("whole"), F.col("whole")).otherwise(
-        F.replace(F.make_valid_utf8("whole"), F.lit("�"), F.lit("")))
-    new = {"text": text, "n_chars": F.when(F.col("n_spans") > 0, F.length(text)).otherwise(F.col("row.n_chars"))
-           .cast("long") if "n_chars" in docs.columns else None}
+    """Texts without what a document of smaller id already says; a character cut in half goes too.
+
+    A null text comes back empty, and rows that share an id lose nothing to each other.
+    """
+    left = repeats.without_repeats(docs, as_text=True)
+    length = F.when(F.col("n_spans") > 0, F.length("kept")).otherwise(F.col("row.n_chars")) if "n_chars" in docs.columns else None
+    new = {"text": F.col("kept"), "n_chars": None if length is None else length.cast("long")}
     return left.select(*(new[c].alias(c) if c in new else F.col(f"row.`{c}`") for c in docs.columns))
 
 
