@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import unicodedata
 import zlib
 from array import array
 from collections import Counter
@@ -69,6 +70,18 @@ def test_control_characters_keep_their_ids():
     assert tokens.text_encoder(path).encode(texts) == expected
 
 
+def test_letters_newer_than_pythons_tables_keep_their_ids():
+    from tokenizers import Tokenizer
+    path = tokens.tokenizer_path("word_bpe_49k.json")
+    unassigned = [c for c in range(0x110000) if unicodedata.category(chr(c)) == "Cn"]
+    letters = [0x130, 0xA7CB, 0x105C0, *unassigned[::97]]
+    texts = [t for c in letters for t in (f" {chr(c)} x", f"ab{chr(c)}cd {chr(c)}\u064b", f"{chr(c)}")]
+    library = Tokenizer.from_file(path)
+    expected = [array("I", library.encode(t, add_special_tokens=False).ids).tobytes() for t in texts]
+    encoder = tokens.WordTokenizer(path)
+    assert [encoder.encode([t])[0] for t in texts] == expected and encoder.encode(texts) == expected
+
+
 def test_packing_places_every_token_once(docs, empty):
     path = tokens.tokenizer_path("byte_bpe_50k.json")
     rows = packing.pack_documents(docs, path, capacity=64).collect()

@@ -77,7 +77,7 @@ class WordTokenizer:
 
     @staticmethod
     def _split(text: str) -> list[str]:
-        if ("'" in text or "<|" in text or "Σ" in text or any(map(text.__contains__, SEPARATORS))
+        if ("'" in text or "<|" in text or "Σ" in text or "İ" in text or any(map(text.__contains__, SEPARATORS))
                 or not unicodedata.is_normalized("NFC", text)):
             return text.split(" ")
         return MARKS.sub(r" \1 ", text.lower()).split()
@@ -89,11 +89,21 @@ class WordTokenizer:
             split = [self._split(t or "") for t in texts[at:at + 100]]
             words = list(chain.from_iterable(split))
             ids = list(map(self.words.get, words))
-            if missing := set(compress(words, (x is None for x in ids))):
+            missing = set(compress(words, (x is None for x in ids)))
+            unassigned = {c for w in missing if not w.isascii() for c in w if unicodedata.category(c) == "Cn"}
+            if unassigned:  # the tokenizer may know them as letters, so only spaces are safe
+                split = [t.split(" ") if t and not unassigned.isdisjoint(t) else part for t, part in zip(texts[at:at + 100], split)]
+                words = list(chain.from_iterable(split))
+                ids = list(map(self.words.get, words))
+                missing = set(compress(words, (x is None for x in ids)))
+            if missing:
                 if len(self.words) > CACHED_WORDS:
                     self.words.clear()
                 self._learn(list(missing))
                 ids = [self.words[w] if x is None else x for w, x in zip(words, ids)]
+                for word in missing if unassigned else ():  # so that they are noticed again
+                    if not unassigned.isdisjoint(word):
+                        del self.words[word]
             low = 0
             for part in split:
                 out.append(b"".join(ids[low:low + len(part)]))
