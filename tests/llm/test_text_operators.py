@@ -340,3 +340,17 @@ def test_search_finds_the_best_of_all(spark, monkeypatch):
                                 "i long, e array<float>")
     assert [r.v for r in odd.select("i", search.whole_numbers(F.col("e")).alias("v")).orderBy("i").collect()] == \
         [None, None, None, [128, -1], []]
+
+
+def test_search_is_exact_for_large_components(spark):
+    # Made-up vectors whose products need up to 75 bits.
+    rows = [(0, [9e6, 9e6, 9e6]), (1, [9e6, 9e6, 8.9e6]), (2, [9e6, 9e6, 9e6 + 1]), (3, [-9e6, 1.0, 0.0]), (4, [3e8, -3e8, 0.5]),
+            (5, [3e8, -3e8, 0.25]), (6, [1e30, 0.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, e array<double>").select("vec_id", search.whole_numbers(F.col("e")).alias("v"))
+    whole = {i: [max(-2**62, min(2**62, math.floor(256 * x))) for x in v] for i, v in rows}
+    found = {}
+    for r in search.top_k(vectors, vectors).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    for q in whole:
+        scores = {i: max(-2**63, min(2**63 - 1, sum(a * b for a, b in zip(whole[q], v)))) for i, v in whole.items() if i != q}
+        assert found[q] == sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:5]

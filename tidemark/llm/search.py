@@ -32,6 +32,18 @@ def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return out
 
 
+def _products(rows: np.ndarray, columns: np.ndarray, largest: float) -> np.ndarray:
+    """``rows @ columns`` in whole numbers, exact however large the components are.
+
+    ``largest`` bounds the products. Beyond 63 bits Python's own integers take over, and a
+    product that no 64-bit number can hold becomes the nearest one that can.
+    """
+    if largest < 2.0**62:
+        return rows @ columns
+    exact = rows.astype(object) @ columns.astype(object)
+    return np.clip(exact, -2**63, 2**63 - 1).astype(np.int64)
+
+
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     """Places of the k highest scores, ties to the smaller id."""
     if len(scores) > k:
@@ -69,7 +81,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best of ``vectors`` for each of ``queries``; both have ``vec_id`` and ``v``.
 
     ``v`` is an array of whole numbers; missing trailing components are 0. A vector never
-    matches a query of its own id. Fewer than ``k`` vectors give fewer rows.
+    matches a query of its own id. Equal scores rank by smaller id. Fewer than ``k`` vectors give
+    fewer rows. Scores are exact; one beyond 64 bits is held at the limit.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -80,12 +93,14 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     longest = rows.orderBy(F.desc("length"), "vec_id").limit(BLOCK).toArrow()
     first_ids, first = longest["vec_id"].to_numpy(), _matrix(longest["v"], width)
 
+    reach = max(longest["length"].to_pylist(), default=0.0)
+
     def start(batches):
         for batch in batches:
             q, own = _matrix(batch["v"], width), batch["vec_id"].to_numpy()
             floors = []
             for low in range(0, len(q), 64):
-                scores = q[low:low + 64] @ first.T
+                scores = _products(q[low:low + 64], first.T, reach * max(batch["length"][low:low + 64].to_pylist()))
                 for row, one in zip(scores, own[low:low + 64]):
                     others = row[first_ids != one]
                     floors.append(float(np.partition(others, -k)[-k]) if len(others) >= k else -np.inf)
@@ -114,7 +129,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                                          asked_block["floor"].to_pylist()):
             near = candidates(one, size, floor, units, lengths)
             near = near[ids[near] != own]
-            scores = p[near] @ one
+            scores = _products(p[near], one, size * lengths.max())
             best = _best(ids[near], scores, k)
             found += zip([own] * len(best), ids[near][best].tolist(), scores[best].tolist())
         columns = zip(*found) if found else [[]] * 3
@@ -131,9 +146,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 def whole_numbers(embedding, scale: int = 256):
     """Components as ``floor(scale * x)``, null if any is null or not finite.
 
-    Scaled components beyond 32 bits are held at that limit, so products stay exact.
+    Scaled components beyond 62 bits are held at that limit.
     """
-    limit = float(2**31 - 1)
+    limit = float(2**62)
     sound = F.forall(embedding, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     held = lambda x: F.greatest(F.lit(-limit), F.least(F.lit(limit), x.cast("double") * scale))
     return F.when(sound, F.transform(embedding, lambda x: F.floor(held(x)).cast("long")))
