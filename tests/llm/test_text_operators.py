@@ -292,7 +292,7 @@ def test_language_model_scores(docs, empty):
 
 
 def test_held_out_texts_do_not_change_the_model(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "TABLE_WORDS", 60)
+    monkeypatch.setattr(language_model, "least_count", lambda total: 12)
     learned = [(i, " ".join(f"w{j}" for j in range(i, 100)), False) for i in range(0, 100, 5)]
     scores = []
     for text in ("w99", "w0 w1 w2 w3 w4 w5 w6 w7 " * 50):
@@ -301,12 +301,33 @@ def test_held_out_texts_do_not_change_the_model(spark, monkeypatch):
     assert scores[0] == pytest.approx(scores[1])
 
 
-def test_language_model_is_normalised_and_learns_order():
-    size = language_model.CLASSES
-    cells = np.array([(1 * size + 2) * size + 3, (2 * size + 3) * size + 1, (3 * size + 1) * size + 2])
-    table = language_model.train(cells, np.array([100, 100, 100]), steps=400)
-    assert np.allclose((10 ** table).sum(2), 1)
-    assert 10 ** table[1, 2, 3] > 0.5 > 10 ** table[1, 2, 1]
+def test_language_model_probabilities_add_up_to_one():
+    draw = np.random.default_rng(2)
+    texts = [draw.integers(0, 30, n).astype(np.int32).tobytes() for n in (0, 1, 5, 4000)]
+    part = language_model.with_context(texts)
+    assert part.shape == (3, 4006) and part[1, 1] == 0 and part[2, 2] == 0 and (part[1, 3:6] == part[0, 2:5]).all()
+    usual = np.bincount(part[0], minlength=30) / part.shape[1]
+    vectors = language_model.new_vectors(30)
+    assert language_model.train(vectors, usual, iter([part] * 5))[:, 0].sum() == 2 * 5 * 4006
+    sums = language_model.context_sums(vectors, usual, np.arange(30))
+    for before, last in ((3, 4), (0, 0), (29, 3)):
+        every = np.stack([np.arange(30), np.full(30, before), np.full(30, last)])
+        assert (usual * language_model.likelier(vectors, sums, every)).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_context_tells_equally_frequent_words_apart(spark):
+    # Made-up sentences in which each noun follows its own adjective.
+    draw = random.Random(1)
+    learned = [(i, " ".join(draw.sample(["ripe apple", "deep ocean"] * 20, 40)), False) for i in range(400)]
+    held_out = [(1000, "ripe apple", True), (1001, "ripe ocean", True), (1002, "deep ocean", True), (1003, "deep apple", True)]
+    docs = spark.createDataFrame(learned + held_out, "doc_id long, text string, held_out boolean")
+    score = {r.doc_id: r.score for r in language_model.score_texts(docs, passes=5).collect()}
+    assert min(score[1000] - score[1001], score[1002] - score[1003]) > math.log10(2)
+
+
+def test_without_training_texts_the_model_is_its_base(docs):
+    for r in language_model.score_texts(docs.withColumn("held_out", F.lit(True))).collect():
+        assert r.train_tokens == 0 and r.score == pytest.approx(r.base_score)
 
 
 def test_classifier_learns_and_takes_odd_texts(spark, empty):
