@@ -277,6 +277,45 @@ def test_mix_meets_its_targets(docs, empty):
     assert mixing.training_order(docs).columns == docs.columns
 
 
+def test_mix_keeps_other_columns(docs):
+    plain = docs.withColumn("size", mixing.word_count(F.col("text")))
+    clashing = plain.withColumns({c: F.concat(F.lit(c), F.col("doc_id")) for c in ("Target", "salt", "before", "schedule", "a.b")})
+    expected = {r.doc_id: (r.target, r.taken, r.positions) for r in mixing.mix(plain).collect()}
+    for r in mixing.mix(clashing).collect():
+        assert (r.target, r.taken, r.positions) == expected[r.doc_id]
+        assert [r[c] for c in ("salt", "before", "schedule", "a.b")] == \
+            [f"{c}{r.doc_id}" for c in ("salt", "before", "schedule", "a.b")]
+
+
+def test_positions_follow_the_schedules(spark):
+    # Made-up documents of three words each in three sources of equal size.
+    rows = [(i, "abc"[i % 3], 3) for i in range(6000)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, size long")).collect()
+    for source, schedule in zip("abc", mixing.SCHEDULES):
+        positions = np.sort([p for r in mixed if r.source == source for p in r.positions])
+        starts, ends = [0.0, *(end for end, _ in schedule)], [*(end for end, _ in schedule), 1.0]
+        asked = lambda t: sum(w * max(0, min(t, e) - b) for b, e, (_, w) in zip(starts, ends, schedule))
+        for time in (0.1, 0.25, 0.5, 0.8, 1.0):
+            given = np.searchsorted(positions, time, "right") / len(positions)
+            assert given == pytest.approx(asked(time) / asked(1.0), abs=0.002)
+
+
+def test_quality_rules_name_what_a_text_breaks(spark, tmp_path):
+    # Made-up texts, each breaking the rules it is listed with.
+    words = [f"{a}{b}er" for a in ("bak", "lov", "tim", "sun", "wat", "riv", "pap", "hol") for b in "aeiouyst"]
+    text = " ".join(w if i % 4 else f"the {w}" for i, w in enumerate(words))
+    cases = [(text, []), (" ".join(words), ["stop_word_share"]), (text + " #" * 9, ["symbols_per_word"]),
+             (text.replace("er", "er" * 9), ["mean_word_length"]), (text + "\nyes" * 8, ["repeated_line_share"]),
+             (" ".join(text.split()[:49]), ["n_words"]), (" ".join(text.split()[:50]), []),
+             ("the old cat " * 30, ["repeated_word_share"]), (None, ["n_words", "mean_word_length", "stop_word_share"])]
+    spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    for r in quality_rules.rule_verdicts(spark, str(tmp_path)).collect():
+        broken = cases[r.doc_id][1]
+        assert r.broken == broken and r.kept == (not broken)
+        assert r.base_failed == bool({"n_words", "repeated_word_share"} & set(broken))
+
+
 def test_language_model_scores(docs, empty):
     split = docs.withColumn("held_out", F.col("doc_id") % 4 == 1)
     rows = language_model.score_texts(split).collect()

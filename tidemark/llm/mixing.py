@@ -20,6 +20,7 @@ from tidemark.llm.store import corpus_table, saved
 # Phases as (end, weight), the last end being 1. Areas: 5, 2 and 1. Taken in turn by the sources.
 SCHEDULES = (((0.5, 6.0), (1.0, 4.0)), ((1.0, 2.0),), ((0.5, 0.5), (1.0, 1.5)))
 Schedule = Sequence[tuple[float, float]]
+NEEDED, ADDED = ("doc_id", "source", "size"), ("source_size", "target", "taken", "positions")
 
 
 def _areas(schedule: Schedule) -> list[tuple[float, float, float, float]]:
@@ -73,8 +74,11 @@ def mix(docs: DataFrame, schedules: Sequence[Schedule] = SCHEDULES, total: float
     of this document, repeats counted) and ``positions`` (one training position in 0..1 for
     each time it is taken). A source's stream runs through its documents in a fixed random
     order and stops at its target, so one document a source may be taken in part. Null sources
-    form one source. Repeated rows are separate documents. No rows give no rows.
+    form one source. Repeated rows are separate documents. No rows give no rows. Other columns of
+    ``docs`` follow; those with the names of added ones are replaced.
     """
+    others = [c for c in docs.columns if c.lower() not in NEEDED + ADDED]
+    docs = docs.select(*NEEDED, *([F.struct(*(F.col(f"`{c}`") for c in others)).alias("others")] if others else []))
     salts = 64 + docs.count() // 50_000
     salted = docs.withColumns({"salt": F.pmod(F.xxhash64("doc_id"), F.lit(salts)),
                                "source_key": F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))})
@@ -99,7 +103,7 @@ def mix(docs: DataFrame, schedules: Sequence[Schedule] = SCHEDULES, total: float
     return (streamed
             .withColumn("taken", sum((taken_in(p) for p in passes), F.lit(0)).cast("long"))
             .withColumn("positions", F.array_compact(F.array(*(F.when(taken_in(p) > 0, at(p)) for p in passes))))
-            .drop("source_key", "salt", "own_before", "words_before", "before", "schedule"))
+            .select(*NEEDED, *ADDED, *(F.col(f"others.`{c}`") for c in others)))
 
 
 def word_count(text: Column) -> Column:
