@@ -383,6 +383,48 @@ def test_classifier_learns_and_takes_odd_texts(spark, empty):
     assert classifier.score_documents(empty, classifier.fit(empty, labels)).count() == 0
 
 
+def random_network() -> classifier.ByteNetwork:
+    draw = np.random.default_rng(6).standard_normal
+    return classifier.ByteNetwork(draw((256, classifier.SIZE)), 0.1 * draw((2, classifier.STEP * classifier.SIZE, classifier.FILTERS)),
+                                  0.1 * draw(classifier.FILTERS), 0.3 * draw(classifier.FILTERS), 0.1 * draw(1))
+
+
+@pytest.mark.parametrize("stretch", [1, 3, 1 << 17])
+def test_classifier_scores_equal_a_plain_loop_over_chunks(monkeypatch, stretch):
+    monkeypatch.setattr(classifier, "STRETCH", stretch)
+    net, texts = random_network(), [t[:400] if t else t for t in made_up_texts()]
+    kernel = net.filters.reshape(16, classifier.SIZE, classifier.FILTERS)
+    expected = []
+    for text in texts:
+        data = (text or "").encode()
+        chunks = [data[i:i + 16].ljust(16, b"\0") for i in range(0, max(1, len(data)), 8)]
+        best = np.max([sum(net.embedding[b] @ kernel[i] for i, b in enumerate(chunk)) for chunk in chunks], axis=0)
+        expected.append(1 / (1 + math.exp(-(np.maximum(best + net.bias, 0) @ net.output + net.offset[0]))))
+    assert np.allclose(net.score(texts), expected, atol=1e-5)
+
+
+def test_classifier_gradients_equal_measured_slopes():
+    net, texts = random_network(), [t[:400] if t else t for t in made_up_texts()]
+    labels, weigh = np.arange(len(texts)) % 2, 1 + np.arange(len(texts)) % 3
+
+    def loss() -> float:
+        data, starts, ends = classifier._layout(texts)
+        _, out = net.responses(data)
+        best = np.stack([out[a:b].max(0) for a, b in zip(starts, ends)])
+        good = 1 / (1 + np.exp(-(np.maximum(best + net.bias, 0) @ net.output + net.offset[0])))
+        return -(weigh * np.log(np.where(labels, good, 1 - good))).mean()
+
+    weights = [net.embedding, net.filters, net.bias, net.output, net.offset]
+    for weight, slopes in zip(weights, classifier._gradients(net, texts, labels, weigh)):
+        way = np.random.default_rng(8).standard_normal(weight.shape)
+        weight += 1e-6 * way
+        above = loss()
+        weight -= 2e-6 * way
+        below = loss()
+        weight += 1e-6 * way
+        assert (above - below) / 2e-6 == pytest.approx((slopes * way).sum(), rel=1e-3, abs=1e-5)
+
+
 def test_search_finds_the_best_of_all(spark, monkeypatch):
     monkeypatch.setattr(search, "BLOCK", 40)
     draw = np.random.default_rng(4)

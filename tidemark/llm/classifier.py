@@ -21,6 +21,7 @@ from tidemark.session import ship_package
 
 STEP, SIZE, FILTERS = 8, 8, 16  # bytes between chunks, embedding size, filters
 SCORED_BYTES = 1 << 20
+STRETCH = 1 << 17  # steps scored at a time, so a long text needs little more memory than its bytes
 
 
 def _layout(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,8 +61,14 @@ class ByteNetwork:
     def score(self, texts: Sequence[str | None]) -> np.ndarray:
         """The probability of good quality of each text."""
         data, starts, ends = _layout(texts)
-        _, out = self.responses(data)
-        best = np.maximum.reduceat(out, np.stack([starts, ends], 1).ravel())[::2]
+        best = np.full((len(texts), FILTERS), -np.inf, np.float32)
+        for low in range(0, len(data) // STEP, STRETCH):
+            # One step more, since a chunk reaches into the next step.
+            _, out = self.responses(data[low * STEP:(low + STRETCH + 1) * STEP])
+            here = slice(np.searchsorted(ends, low, "right"), np.searchsorted(starts, low + STRETCH))
+            bounds = np.stack([starts[here], ends[here]], 1).clip(low, low + STRETCH) - low
+            if len(bounds):
+                best[here] = np.maximum(best[here], np.maximum.reduceat(out, bounds.ravel())[::2])
         return _sigmoid(np.maximum(best + self.bias, 0) @ self.output + self.offset[0])
 
 
