@@ -72,3 +72,19 @@ def test_answers_attach_to_requests_by_key(spark):
                                      "request_seq long, series_id long, url string")
     got = sorted((r.request_seq, r.series_id) for r in attach_request(saved, requests).collect())
     assert got == [(1, 11), (2, 432)]
+
+
+def filters(df):
+    """The conditions of the optimized plan."""
+    return [line for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+
+
+def test_filters_do_not_parse_bodies_again(spark):
+    found = filters(resp.explode_observations(answers(spark, [(1, 1, TS, "[]")])))
+    assert found and not any("parseJson" in line for line in found)
+
+
+def test_later_date_filters_do_not_read_dates_again(spark):
+    rows = resp.to_bronze_rows(resp.explode_observations(answers(spark, [(1, 1, TS, "[]")])))
+    found = filters(rows.where("ref_date > DATE'2024-01-01'"))
+    assert found and not any("2024-01-01" in line and "gettimestamp" in line for line in found)

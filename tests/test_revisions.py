@@ -36,6 +36,11 @@ def test_versions_follow_each_other(spark):
                    (1, "2024-03-02", 2, None, 7.0), (77, "2024-03-04", 3, None, 1.0)}
 
 
+def test_numbers_are_read_once(spark):
+    plan = revisions.value_versions(observations(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("Filter" in line and "regexp_replace" in line for line in plan.splitlines())
+
+
 def test_vintages_hold_what_was_known(spark):
     rows = revisions.macro_vintages(observations(spark), [utc(2024, 2, 1), run(1), run(2), run(4)]).collect()
     got = {(r.as_of.day, r.ref_date.day): r.usd_brl_ptax for r in rows}

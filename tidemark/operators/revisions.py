@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.cleaning import number_value
+from tidemark.functions.cleaning import computed, number_value
 from tidemark.operators.merge import KEY, latest_per_key
 from tidemark.operators.timeseries import macro_indicators
 from tidemark.schemas import DEFAULT_MEASURES, GOLD_MEASURES
@@ -17,7 +17,7 @@ from tidemark.sources.responses import parse_whole
 
 def _numbers(observations: DataFrame) -> DataFrame:
     value = number_value(F.col("value_raw")).alias("value_num")
-    return observations.select(*KEY, "run_ts", "request_seq", "pos", value).where(F.col("value_num").isNotNull())
+    return computed(observations.select(*KEY, "run_ts", "request_seq", "pos", value)).where(F.col("value_num").isNotNull())
 
 
 def value_versions(observations: DataFrame) -> DataFrame:
