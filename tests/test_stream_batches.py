@@ -19,6 +19,7 @@ def test_replayed_batches_apply_once(spark):
         ingest_batch(store, batch, 0, "ingest")
     assert [r.value_raw for r in store.read("series_raw").collect()] == ["4,89"]
     assert store.read("payload_rejects").count() == 1
+    assert store.read("bronze_winners").columns == ["series_id", "ref_date", "request_seq", "pos"]
     rows = store.read("series_raw").selectExpr("series_id", "ref_date", "CAST(4.89 AS DECIMAL(18,6)) AS value_num")
     for _ in range(2):
         spike_batch(store, rows, 0, "spikes")

@@ -83,14 +83,13 @@ def unrecorded(store: TableStore, name: str, rejects: DataFrame, keys: list[str]
     return rejects.join(old, [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in keys], "left_anti")
 
 
-def merge_raw_batch(store: TableStore, run_id: str, label: str, winners: DataFrame,
-                    run_ts: dt.datetime) -> dict[str, tuple[DataFrame, list[int]] | DataFrame]:
+def merge_raw_winners(store: TableStore, staged: DataFrame,
+                      run_ts: dt.datetime) -> dict[str, tuple[DataFrame, list[int]] | DataFrame]:
     """Merge one-row-per-key raw winners into the raw table, rewriting only touched years.
 
-    The winners are staged first, so the batch is computed once; the years they touch
+    The winners have been staged, so the batch is computed once; the years they touch
     (at most a few dozen values) decide which year folders are rewritten.
     """
-    staged = store.stage(winners, run_id, label)
     if not store.fully_year_partitioned("series_raw"):
         return {"series_raw": merge.merge_bronze_winners(store.read("series_raw"), staged, run_ts)}
     years = [r[0] for r in staged.select(F.year("ref_date")).distinct().collect()]
@@ -118,7 +117,7 @@ def bronze_stage(store: TableStore, run_id: str, run_ts: dt.datetime, catalog_fi
     parsed = resp.parse_answers(answers)
     parsed = store.stage(of_fetchable(parsed, store) if catalog_filter else parsed, run_id, "parsed")
     winners = merge.bronze_winners(resp.usable_rows(parsed))
-    out = raw_write_plan(merge_raw_batch(store, run_id, "bronze-batch", winners, run_ts))
+    out = raw_write_plan(merge_raw_winners(store, store.stage(winners, run_id, "bronze-batch"), run_ts))
     rejects = unrecorded(store, "payload_rejects", resp.rejected_rows(parsed), ["request_seq", "pos"]) \
         .withColumn("run_id", F.lit(run_id))
     out["append"] = {"payload_rejects": rejects}

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import alerts, merge, typing
-from tidemark.plans.jobs import merge_raw_batch, of_fetchable, raw_write_plan, redo, unrecorded
+from tidemark.plans.jobs import merge_raw_winners, of_fetchable, raw_write_plan, redo, unrecorded
 from tidemark.schemas import BRONZE, RESPONSES, SILVER
 from tidemark.session import new_warehouse
 from tidemark.sources import responses as resp
@@ -60,34 +60,33 @@ def _batch_done(store: TableStore, run_id: str) -> bool:
 def ingest_batch(store: TableStore, answers: DataFrame, batch_id: int, query_name: str) -> None:
     """Merge one micro-batch of answers into the raw table.
 
-    ``bronze_winners`` keeps, per key, the observation with the greatest
-    ``(request_seq, pos)`` seen so far; a key changes only when a batch brings a greater
-    one, so arrival order and repeated landings do not matter. Changed keys are merged
-    into the raw table with the batch's processing time. Both tables are kept in year
-    folders, and a batch rewrites only the years its observations fall in.
+    ``bronze_winners`` keeps, per key, the greatest ``(request_seq, pos)`` seen so far; a key
+    changes only when a batch brings a greater one, so arrival order and repeated landings do
+    not matter. Changed keys are merged into the raw table, which alone holds their texts, with
+    the batch's processing time. Both tables are kept in year folders, and a batch rewrites only
+    the years its observations fall in.
     """
     run_id = f"{query_name}-{batch_id}"
     if _batch_done(store, run_id):
         return
     ts = _now()
     parsed = store.stage(of_fetchable(resp.parse_answers(answers), store), run_id, "parsed")
-    batch_best = store.stage(merge.bronze_winners(resp.usable_rows(parsed)), run_id, "batch")
-    years = [r[0] for r in batch_best.select(F.year("ref_date")).distinct().collect()]
-    state_write: dict = {}
+    usable = resp.usable_rows(parsed)
+    years = [r[0] for r in usable.select(F.year("ref_date")).distinct().collect()]
+    changed = merge.bronze_winners(usable)
+    place = F.struct("request_seq", "pos")
     if store.exists(WINNERS):
-        old = store.read(WINNERS, years)
-        prior = old.select(*merge.KEY, F.struct("request_seq", "pos").alias("_old"))
-        changed = (batch_best.join(prior, merge.KEY, "left")
-                   .where(F.col("_old").isNull()
-                          | (F.struct("request_seq", "pos") > F.col("_old")))
-                   .drop("_old"))
-        winners = (old.join(changed.select(*merge.KEY), merge.KEY, "left_anti")
-                   .unionByName(changed.select(*old.columns)))
-        state_write = {"replace_years": {WINNERS: (winners, years)}}
+        old = store.read(WINNERS, years).select(*merge.KEY, "request_seq", "pos")
+        changed = (changed.join(old.select(*merge.KEY, place.alias("_old")), merge.KEY, "left")
+                   .where(F.col("_old").isNull() | (place > F.col("_old"))).drop("_old"))
+    changed = store.stage(changed, run_id, "changed")
+    winners = changed.select(*merge.KEY, "request_seq", "pos")
+    if store.exists(WINNERS):
+        both = old.unionByName(winners).groupBy(*merge.KEY).agg(F.max(place).alias("_best"))
+        state_write = {"replace_years": {WINNERS: (both.select(*merge.KEY, "_best.*"), years)}}
     else:
-        changed = batch_best
-        state_write = {"overwrite": {WINNERS: batch_best}}
-    raw = merge_raw_batch(store, run_id, "changed", changed, ts)
+        state_write = {"overwrite": {WINNERS: winners}}
+    raw = merge_raw_winners(store, changed, ts)
     rejects = (unrecorded(store, "payload_rejects", resp.rejected_rows(parsed), ["request_seq", "pos"])
                .withColumn("run_id", F.lit(run_id)))
     out = raw_write_plan(raw)
