@@ -47,6 +47,21 @@ def test_vintages_hold_what_was_known(spark):
     assert got == {(1, 1): dec(4), (2, 1): dec("4.5"), (2, 2): dec(7), (4, 1): dec(4), (4, 2): dec(7), (4, 4): None}
 
 
+def test_vintages_parse_each_answer_once(spark):
+    plan = revisions.macro_vintages(observations(spark), [run(1), run(2)])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("posexplode") == 1
+
+
+def test_dated_values_are_the_raw_rows(spark):
+    # Made-up answer with an impossible date and a missing value.
+    saved = answers(spark, [(1, 1, run(1), '[{"data":"1/3/2024","valor":5.10},{"data":"31/02/2024","valor":"1"},{"data":"02/03/2024"},'
+                                           '{"data":"03/03/2024","valor":null}]')])
+    usable = resp.explode_observations(saved, carry=["run_ts"])
+    values = resp.dated_values(usable, ["run_ts"])
+    assert sorted(values.collect()) == sorted(resp.to_bronze_rows(usable, ["run_ts"]).select(*values.columns).collect())
+    assert values.count() == 2
+
+
 @pytest.mark.parametrize("by_year", [False, True])
 def test_revisions_reach_only_what_they_change(spark, by_year):
     # Fifteen months of series 433; the second is revised, so that the sums of months 2 to 13 change.

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.cleaning import computed, number_value
 from tidemark.operators.merge import KEY, latest_per_key
-from tidemark.operators.timeseries import macro_indicators
-from tidemark.schemas import DEFAULT_MEASURES, GOLD_MEASURES
+from tidemark.operators.timeseries import macro_indicators, pivot_series, rolling_sum
+from tidemark.schemas import DEFAULT_MEASURES, GOLD_MEASURES, ROLLING_COLUMN, ROLLING_SERIES
 from tidemark.sources.responses import parse_whole
 
 
@@ -30,6 +30,11 @@ def value_versions(observations: DataFrame) -> DataFrame:
     """
     # One shuffle by key serves the choice within a run and the windows over the runs.
     per_run = latest_per_key(_numbers(observations).repartition(*KEY), [*KEY, "run_ts"], ["request_seq", "pos"], ["value_num"])
+    return _spans(per_run)
+
+
+def _spans(per_run: DataFrame) -> DataFrame:
+    """``value_versions`` of rows that are one per key and run."""
     runs = Window.partitionBy(*KEY).orderBy("run_ts")
     changes = (per_run.withColumn("_before", F.lag("value_num").over(runs))
                .where(F.col("_before").isNull() | (F.col("value_num") != F.col("_before"))))
@@ -40,18 +45,20 @@ def macro_vintages(observations: DataFrame, moments: Sequence[dt.datetime]) -> D
     """The wide table as it was known at each of ``moments``, one row per moment and known date.
 
     Only the series with a column of their own are rebuilt from their versions. Of all others it
-    matters when a date was first known, one small aggregate, since a known date stays known.
+    matters when a date was first known, since a known date stays known: they count as one series
+    without an id that has a single run per date. The observations are read once, and the rolling
+    sum is taken over the wide rows that hold a month.
     """
     moment = F.array(*(F.lit(m).cast("timestamp") for m in moments))
-
-    def known_at(since: Column, until: Column) -> Column:
-        return F.explode(F.filter(moment, lambda m: (since <= m) & (until.isNull() | (until > m)))).alias("as_of")
-
-    mapped = observations.where(F.col("series_id").isin([series for series, _ in DEFAULT_MEASURES]))
-    values = value_versions(mapped).select(known_at(F.col("valid_from"), F.col("valid_to")), *KEY, "value_num")
-    first = _numbers(observations).groupBy("ref_date").agg(F.min("run_ts").alias("since"))
-    dates = first.select(known_at(F.col("since"), F.lit(None).cast("timestamp")), "ref_date")
-    return macro_indicators(values.unionByName(dates, allowMissingColumns=True), by=("as_of",))
+    mapped = F.col("series_id").isin([series for series, _ in DEFAULT_MEASURES])
+    runs = _numbers(observations).groupBy(
+        F.when(mapped, F.col("series_id")).alias("series_id"), "ref_date", F.when(mapped, F.col("run_ts")).alias("_run")).agg(
+        F.min("run_ts").alias("run_ts"), F.max_by("value_num", F.struct("request_seq", "pos")).alias("value_num"))
+    known = F.filter(moment, lambda m: (F.col("valid_from") <= m) & (F.col("valid_to").isNull() | (F.col("valid_to") > m)))
+    values = _spans(runs.drop("_run")).select(F.explode(known).alias("as_of"), *KEY, "value_num")
+    month = dict(DEFAULT_MEASURES)[ROLLING_SERIES]
+    wide = pivot_series(values, by=("as_of",)).withColumn("_month", F.col(month).isNotNull())
+    return rolling_sum(wide, month, by=("as_of", "_month"), out=ROLLING_COLUMN).drop("_month")
 
 
 def with_values(silver: DataFrame, changes: DataFrame, run_ts: dt.datetime) -> DataFrame:

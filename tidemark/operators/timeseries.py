@@ -50,17 +50,18 @@ def _pivot_long(tagged: DataFrame, columns: Sequence[str], by: Sequence[str] = (
 
 
 def pivot_series(silver: DataFrame,
-                 measures: Sequence[tuple[int, str]] = DEFAULT_MEASURES) -> DataFrame:
+                 measures: Sequence[tuple[int, str]] = DEFAULT_MEASURES, by: Sequence[str] = ()) -> DataFrame:
     """One row per date of any series, one column per mapped series.
 
     Written as one conditional aggregate grouped by date, which equals left-joining each
     series onto the date spine (keys are unique) but scans and shuffles the table once.
-    A date held only by unmapped series gives a row of NULLs.
+    A date held only by unmapped series gives a row of NULLs. ``by`` names columns that tell
+    several states of the typed table apart, each of which gets rows of its own.
     """
     tagged = silver.where(F.col("ref_date").isNotNull()).select(
-        "ref_date", _measure_of(F.col("series_id"), measures).alias("measure"),
+        *by, "ref_date", _measure_of(F.col("series_id"), measures).alias("measure"),
         F.col("value_num").alias("value"))
-    return _pivot_long(tagged, [name for _, name in measures])
+    return _pivot_long(tagged, [name for _, name in measures], by)
 
 
 def rolling_sum(df: DataFrame, value: str = "value_num", rows: int = ROLLING_ROWS,
@@ -78,21 +79,20 @@ def macro_indicators(silver: DataFrame,
                      measures: Sequence[tuple[int, str]] = DEFAULT_MEASURES,
                      rolling_series: int = ROLLING_SERIES,
                      rolling_column: str = ROLLING_COLUMN,
-                     rows: int = ROLLING_ROWS, by: Sequence[str] = ()) -> DataFrame:
+                     rows: int = ROLLING_ROWS) -> DataFrame:
     """The wide table computed from the typed table, without writing it.
 
     Mapped series become columns; the rolling series' twelve-row sum, taken on its own
     rows before the pivot, becomes ``rolling_column`` on that series' dates only. Both
-    feed a single aggregate grouped by date. ``by`` names columns that tell several states of
-    the typed table apart, each of which gets rows of its own.
+    feed a single aggregate grouped by date.
     """
-    base = silver.where(F.col("ref_date").isNotNull()).select(*by, "series_id", "ref_date", "value_num")
-    tagged = base.select(*by, "ref_date", _measure_of(F.col("series_id"), measures).alias("measure"),
+    base = silver.where(F.col("ref_date").isNotNull()).select("series_id", "ref_date", "value_num")
+    tagged = base.select("ref_date", _measure_of(F.col("series_id"), measures).alias("measure"),
                          F.col("value_num").alias("value"))
-    rolled = (rolling_sum(base.where(F.col("series_id") == rolling_series), rows=rows, by=(*by, "series_id"),
-                          out="value").select(*by, "ref_date", F.lit(rolling_column).alias("measure"), "value"))
+    rolled = (rolling_sum(base.where(F.col("series_id") == rolling_series), rows=rows,
+                          out="value").select("ref_date", F.lit(rolling_column).alias("measure"), "value"))
     columns = [name for _, name in measures] + [rolling_column]
-    return _pivot_long(tagged.unionByName(rolled), columns, by)
+    return _pivot_long(tagged.unionByName(rolled), columns)
 
 
 def forward_fill(df: DataFrame, columns: Sequence[tuple[str, str]] = FILLED_MEASURES,
