@@ -7,7 +7,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tests.helpers import TS, answers, bronze, catalog, events, gold, silver
+from tests.helpers import TS, answers, bronze, catalog, d, events, gold, silver
+from tidemark.operators import merge
 from tidemark.plans import jobs
 from tidemark.plans.jobs import STAGES
 from tidemark.schemas import EVENTS, GOLD, SILVER, utc
@@ -169,3 +170,15 @@ def test_rerun_changes_only_load_times(spark):
     for n, drop in (("series_raw", ["ingested_at"]), ("series_daily", ["load_ts"]),
                     ("dm_macro_daily", ["load_ts"])):
         assert sorted(tuple(r) for r in store.read(n).drop(*drop).collect()) == snap[n]
+
+
+def test_winners_keep_payloads_that_follow_from_the_value(spark):
+    # Made-up payloads: the usual form, a number, a one-digit day, another text than the value, and none.
+    payloads = ['{"data":"01/03/2024","valor":"1,5"}', '{"data":"02/03/2024","valor":1.5}', '{"data":"3/3/2024","valor":"1,5"}',
+                '{"data":"04/03/2024","valor":"\\\\"1,5"}', None]
+    rows = spark.createDataFrame([(1, d(f"2024-03-0{i + 1}"), seq, 0, "1,5" if seq else "9", p if seq else "old")
+                                  for i, p in enumerate(payloads) for seq in (0, 7)],
+                                 "series_id long, ref_date date, request_seq long, pos int, value_raw string, payload_json string")
+    short = merge._short_payloads(rows.where("request_seq = 7")).orderBy("ref_date").collect()
+    assert [r.payload_json for r in short] == [None, *payloads[1:]]
+    assert [r.payload_json for r in merge.bronze_winners(rows).orderBy("ref_date").collect()] == payloads

@@ -27,11 +27,30 @@ def _pick(in_batch: Column, new: Column, old: Column) -> Column:
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
                    columns: Sequence[str]) -> DataFrame:
     """One row per key: the one with the greatest ``order`` tuple (the last write wins)."""
-    best = F.max_by(F.struct(*columns), F.struct(*order)).alias("_best")
+    best = F.max(F.struct(*order, *(c for c in columns if c not in order))).alias("_best")
     return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c)
                                                         for c in columns])
 
 
+def _plain_payload() -> Column:
+    """The payload of most rows: the date as day/month/year and the value's text in quotes."""
+    day = F.col("ref_date").cast("string")
+    return F.concat(F.lit('{"data":"'), F.substring(day, 9, 2), F.lit("/"), F.substring(day, 6, 2), F.lit("/"),
+                    F.substring(day, 1, 4), F.lit('","valor":"'), F.col("value_raw"), F.lit('"}'))
+
+
+def _short_payloads(rows: DataFrame) -> DataFrame:
+    """``rows`` for a shuffle: payloads that follow from date and value are left out and marked ``_plain``."""
+    return (rows.withColumn("_plain", F.col("payload_json").eqNullSafe(_plain_payload()))
+            .withColumn("payload_json", F.when(~F.col("_plain"), F.col("payload_json"))))
+
+
+def _whole_payloads(rows: DataFrame) -> DataFrame:
+    """``rows`` with the payloads that ``_short_payloads`` left out."""
+    payload = F.when(F.col("_plain"), _plain_payload()).otherwise(F.col("payload_json"))
+    return rows.withColumn("payload_json", payload).drop("_plain")
+
+
 def merge_bronze(bronze: DataFrame, batch_rows: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Upsert parsed observations into the raw table.
 
@@ -45,24 +64,27 @@ def merge_bronze(bronze: DataFrame, batch_rows: DataFrame, run_ts: dt.datetime)
 
 def bronze_winners(batch_rows: DataFrame) -> DataFrame:
     """One row per key of a batch: the observation with the greatest ``(request_seq, pos)``."""
-    return latest_per_key(batch_rows, KEY, ["request_seq", "pos"],
-                          ["value_raw", "payload_json", "request_seq", "pos"])
+    best = latest_per_key(_short_payloads(batch_rows), KEY, ["request_seq", "pos"],
+                          ["value_raw", "payload_json", "_plain", "request_seq", "pos"])
+    return _whole_payloads(best)
 
 
 def merge_bronze_winners(bronze: DataFrame, winners: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """``merge_bronze`` for a batch that already holds one row per key."""
     ts = F.lit(run_ts).cast("timestamp")
-    b = winners.withColumn("_in_batch", F.lit(True)).alias("b")
-    o = bronze.withColumn("_in_old", F.lit(True)).alias("o")
+    b = _short_payloads(winners).withColumn("_in_batch", F.lit(True)).alias("b")
+    o = _short_payloads(bronze).withColumn("_in_old", F.lit(True)).alias("o")
     joined = o.join(b, KEY, "full")
     in_batch = F.coalesce(F.col("b._in_batch"), F.lit(False))
     in_old = F.coalesce(F.col("o._in_old"), F.lit(False))
-    return joined.select(
+    merged = joined.select(
         "series_id", "ref_date",
         _pick(in_batch, F.col("b.value_raw"), F.col("o.value_raw")).alias("value_raw"),
         _pick(in_batch, F.col("b.payload_json"), F.col("o.payload_json")).alias("payload_json"),
         F.when(in_old, F.col("o.source")).otherwise(F.lit(DEFAULT_SOURCE)).alias("source"),
-        _pick(in_batch, ts, F.col("o.ingested_at")).alias("ingested_at"))
+        _pick(in_batch, ts, F.col("o.ingested_at")).alias("ingested_at"),
+        _pick(in_batch, F.col("b._plain"), F.col("o._plain")).alias("_plain"))
+    return _whole_payloads(merged)
 
 
 def insert_new_silver(new_rows: DataFrame, run_ts: dt.datetime) -> DataFrame:
