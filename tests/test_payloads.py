@@ -88,3 +88,9 @@ def test_later_date_filters_do_not_read_dates_again(spark):
     rows = resp.to_bronze_rows(resp.explode_observations(answers(spark, [(1, 1, TS, "[]")])))
     found = filters(rows.where("ref_date > DATE'2024-01-01'"))
     assert found and not any("2024-01-01" in line and "gettimestamp" in line for line in found)
+
+
+def test_element_checks_run_once(spark):
+    usable = resp.explode_observations(answers(spark, [(1, 1, TS, '[{"data":"01/03/2024","valor":"1"}]')]))
+    plan = usable._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("Filter" in line and "variant_get" in line for line in plan.splitlines())
