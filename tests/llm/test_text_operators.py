@@ -143,6 +143,13 @@ def test_quality_measures(docs, empty):
     assert quality_rules.measured(empty).count() == 0
 
 
+def test_texts_are_filtered_before_they_are_matched_by_id(docs):
+    nodes = docs.select(docs.doc_id.cast("long").alias("node")).distinct()
+    plan = near_duplicates._full_sets(docs, nodes)._jdf.queryExecution().optimizedPlan().toString()
+    outer, inner = [line for line in plan.splitlines() if "Join" in line][:2]
+    assert "doc_id" in outer and "word" in inner
+
+
 def test_near_duplicates_match_all_pairs(docs, empty):
     sets = {}
     for i, text in enumerate(made_up_texts()):
@@ -185,6 +192,13 @@ def test_components_of_chains_and_stars(spark):
     assert found == {**{i: 100 for i in range(100, 141)}, **{i: 7 for i in [7, *range(10, 60)]}, 200: 200, 201: 200}
 
 
+def test_components_of_a_graph_too_large_for_one_task(spark, monkeypatch):
+    monkeypatch.setattr("tidemark.llm.components.FEW", 5)
+    edges = [(i, i + 1) for i in range(100, 120)] + [(7, i) for i in range(10, 30)]
+    found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert found == {**{i: 100 for i in range(100, 121)}, **{i: 7 for i in [7, *range(10, 30)]}}
+
+
 def test_suffix_arrays_match_sorting():
     draw = random.Random(5)
     for _ in range(500):

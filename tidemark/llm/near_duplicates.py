@@ -1,11 +1,11 @@
 """Near-duplicate documents by MinHash, with every link confirmed on the full shingle sets.
 
 One permutation fills all bins of a document's sketch at once; an empty bin borrows from a
-bin that its own random sequence points to. Bands of the sketch form buckets. In each round a
-document is compared with one centre of all its larger buckets, and only while these hold other
-components than its own, so the number of pairs grows with the members and not with their square.
-Where a bucket then still holds several components, an exact join on the rarest shingles finds
-the links between them. Texts with equal sets are one node from the start.
+bin that its own random sequence points to. Bands of the sketch form buckets. A document is
+compared with a few centres of all its larger buckets, so the number of pairs grows with the
+members and not with their square. Where a bucket then still holds several components, an exact
+join on the rarest shingles finds the links between them. Texts with equal sets are one node from
+the start.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ SHINGLE, SIMILARITY = 5, 75  # words, percent
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
 SMALL = 4  # members of a bucket that are all compared with each other
-ROUNDS = 2  # centres that a member of larger buckets is compared with
+CENTRES = 2  # that a member of larger buckets is compared with
 FILTER_BITS = 1 << 24
 _BIN_BITS = np.uint64(64 - BINS.bit_length() + 1)
 _EDGES = np.arange(BINS, dtype=np.uint64) << _BIN_BITS
@@ -91,11 +91,12 @@ def _perhaps(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node`` and ``shingles`` of ``nodes``."""
+    """``node`` and ``shingles`` of ``nodes``, which hold no node twice."""
     wanted = nodes.select(F.col("node").alias("doc_id"))
     texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), "text")
-    return (_perhaps(texts, wanted).join(wanted, "doc_id", "left_semi")
-            .mapInArrow(_sets, "node long, shingles array<long>").dropDuplicates(["node"]))
+    # An inner join, since Spark would move a semi-join before the filter and shuffle every text.
+    return (_perhaps(texts, wanted).join(wanted, "doc_id").dropDuplicates(["doc_id"])
+            .mapInArrow(_sets, "node long, shingles array<long>"))
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
@@ -116,25 +117,27 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame
 
 
 def _within_small(buckets: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of the members of small buckets."""
+    """Pairs (a, b) of the members of small buckets."""
     members = F.array_sort(F.collect_list("node")).alias("members")
     held = buckets.where(F.col("size") <= SMALL).groupBy("bucket").agg(members)
-    return held.select(F.explode("members").alias("a"), "members").select("a", F.explode("members").alias("b")).where("a < b").distinct()
+    return held.select(F.explode("members").alias("a"), "members").select("a", F.explode("members").alias("b")).where("a < b")
 
 
-def _with_centres(buckets: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """At most one pair (a, b) for each member of a larger bucket that holds several components.
+def _with_centres(buckets: DataFrame) -> DataFrame:
+    """At most ``CENTRES`` pairs (a, b) for each member of larger buckets.
 
     A text that many others were made from meets more of them in buckets than they meet each
-    other, so the members with the greatest ``reach`` are the best centres. Later turns weigh it
-    with a random number, so that they try others.
+    other, so the members with the greatest ``reach`` are the best centres. Further centres weigh
+    it with a random number, so that they differ.
     """
-    placed = buckets.where(F.col("size") > SMALL).join(labels, "node")
-    weight = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1000)) if turn else F.lit(1000)
-    drawn = F.min(F.struct((-weight * F.col("reach")).alias("rank"), F.col("node").alias("centre"), F.col("component").alias("home")))
-    centres = placed.groupBy("bucket").agg(drawn.alias("first"))
-    found = placed.join(centres, "bucket").where("component <> first.home").groupBy("node").agg(F.min("first")["centre"].alias("centre"))
-    return found.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+    placed = buckets.where(F.col("size") > SMALL)
+    weights = [F.lit(1000), *(F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1000)) for turn in range(1, CENTRES))]
+    drawn = [F.min(F.struct((-weight * F.col("reach")).alias("rank"), F.col("node").alias("centre"))).alias(f"first_{turn}")
+             for turn, weight in enumerate(weights)]
+    best = [F.min(F.when(F.col(f"first_{turn}.centre") != F.col("node"), F.col(f"first_{turn}")))["centre"] for turn in range(CENTRES)]
+    found = (placed.join(placed.groupBy("bucket").agg(*drawn), "bucket").groupBy("node")
+             .agg(F.array(*best).alias("centres")).select("node", F.explode("centres").alias("centre")).where("centre is not null"))
+    return found.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
 
 
 def _across_components(buckets: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
@@ -172,11 +175,8 @@ def _across_components(buckets: DataFrame, labels: DataFrame, sets: DataFrame) -
     return pairs[0].union(pairs[1]).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
-def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """``labels`` after ``links`` have joined components."""
-    home = lambda c: labels.select(F.col("node").alias(c), F.col("component").alias(f"home_{c}"))
-    joined = components(links.join(home("a"), "a").join(home("b"), "b")
-                        .select(F.col("home_a").alias("a"), F.col("home_b").alias("b")))
+def _joined(labels: DataFrame, joined: DataFrame) -> DataFrame:
+    """``labels`` after some components have ``joined`` others: ``node`` became part of ``component``."""
     joined = joined.select(F.col("node").alias("component"), F.col("component").alias("joined"))
     return saved(labels.join(joined, "component", "left")
                  .select("node", F.coalesce("joined", "component").alias("component")), "labels")
@@ -197,15 +197,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("node"), F.min("bands").alias("bands"), F.min("sketch").alias("sketch")), "nodes")
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    buckets = saved(members.join(shared, "bucket"), "memberships")
-    buckets = saved(buckets.join(buckets.groupBy("node").agg(F.sum("size").alias("reach")), "node"), "buckets")
+    buckets = saved(members.join(shared, "bucket").groupBy("node")
+                    .agg(F.sum("size").alias("reach"), F.collect_list(F.struct("bucket", "size")).alias("held"))
+                    .select("node", "reach", F.inline("held")), "buckets")
     # The only texts that are read again; all comparisons share their sets.
     sets = saved(_full_sets(docs, buckets.select("node").distinct()), "sets")
-    labels = nodes.select("node", F.col("node").alias("component"))
-    labels = _joined(labels, saved(_confirmed(_within_small(buckets), nodes, sets), "links"))
-    for turn in range(ROUNDS):
-        labels = _joined(labels, saved(_confirmed(_with_centres(buckets, labels, turn), nodes, sets), "links"))
-    labels = _joined(labels, saved(_confirmed(_across_components(buckets, labels, sets), nodes, sets), "links"))
+    pairs = _within_small(buckets).unionByName(_with_centres(buckets)).distinct()
+    labels = _joined(nodes.select("node", F.col("node").alias("component")), components(_confirmed(pairs, nodes, sets)))
+    links = _confirmed(_across_components(buckets, labels, sets), nodes, sets)
+    home = lambda c: labels.select(F.col("node").alias(c), F.col("component").alias(f"home_{c}"))
+    labels = _joined(labels, components(links.join(home("a"), "a").join(home("b"), "b")
+                                        .select(F.col("home_a").alias("a"), F.col("home_b").alias("b"))))
     named = nodes.select(*same, "node").join(labels, "node").select(*same, F.col("component").alias("found"))
     alone = sketched.where("n_shingles = 0").withColumn("found", F.lit(None).cast("long"))
     return (sketched.where("n_shingles > 0").join(named, same, "left").select("doc_id", "n_shingles", "found")
